@@ -1,0 +1,10 @@
+-- uses: master_view
+-- The fact table: a missing review counts as 3, a missing seller state is 'Unknown'.
+SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+       order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date,
+       price, freight_value, payment_type, payment_value,
+       CAST(coalesce(review_score, 3) AS INTEGER) AS review_score,
+       customer_city, customer_state, product_category_name_english,
+       coalesce(seller_state, 'Unknown') AS seller_state,
+       delivery_days, is_delivered, is_invoiced, is_shipped, is_processing, is_unavailable
+FROM master_view
