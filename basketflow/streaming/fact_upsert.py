@@ -1,0 +1,94 @@
+"""Keeping the fact table current while order, item, payment and review rows
+arrive as streams (child rows may come before or long after their order).
+
+The four streams are unioned into one tagged stream, so one checkpoint covers
+them all. Orders are spread over a fixed number of hash buckets of
+``order_id``. Each micro-batch
+
+1. appends its raw rows to per-table accumulation folders partitioned by
+   (bucket, batch id), overwriting only its own partitions, so a replayed batch
+   replaces its own rows instead of doubling them;
+2. rebuilds the fact rows of the buckets it touched from all raw rows of those
+   buckets (partition pruning reads nothing else) and the static dimension
+   tables, and overwrites only those fact buckets.
+
+Every order of a touched bucket is rebuilt from scratch, so its rows are
+replaced as a whole and no stale or doubled row can survive; a restart at any
+point converges to the same table. Work per batch grows with the buckets it
+touches, so more buckets make small batches cheaper.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from basketflow.operators import fact
+from basketflow.schema import FACT_COLUMNS, RAW_SCHEMAS
+
+ORDER_TABLES: tuple[str, ...] = ("shop_orders", "order_items", "order_payments", "order_reviews")
+DIMENSION_TABLES: tuple[str, ...] = ("customers", "products", "category_translation", "sellers")
+TAG = "__table"
+
+
+def order_bucket(buckets: int):
+    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+
+
+def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
+    """One stream carrying the rows of all order tables, tagged by table."""
+    frames = [streams[t].select(F.lit(t).alias(TAG), *RAW_SCHEMAS[t].fieldNames()) for t in ORDER_TABLES]
+    out = frames[0]
+    for other in frames[1:]:
+        out = out.unionByName(other, allowMissingColumns=True)
+    return out
+
+
+def _read_raw(spark: SparkSession, root: str, table: str, buckets_touched: list[int]) -> DataFrame:
+    try:
+        df = spark.read.parquet(f"{root}/raw/{table}")
+    except AnalysisException:
+        return spark.createDataFrame([], RAW_SCHEMAS[table])
+    return df.where(F.col("bucket").isin(buckets_touched)).select(*RAW_SCHEMAS[table].fieldNames())
+
+
+def _upsert_batch(root: str, dimensions: dict[str, DataFrame], buckets: int):
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.withColumn("bucket", order_bucket(buckets)).persist()
+        try:
+            touched = sorted(r["bucket"] for r in batch.select("bucket").distinct().collect())
+            if not touched:
+                return
+            for t in ORDER_TABLES:
+                rows = batch.where(F.col(TAG) == t).select(*RAW_SCHEMAS[t].fieldNames(), "bucket",
+                                                          F.lit(batch_id).alias("batch_id"))
+                (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("bucket", "batch_id").parquet(f"{root}/raw/{t}"))
+            tables = {t: _read_raw(spark, root, t, touched) for t in ORDER_TABLES}
+            tables.update(dimensions)
+            rebuilt = fact.master_orders(tables).withColumn("bucket", order_bucket(buckets))
+            # Buckets whose orders all vanished still need their old rows cleared.
+            (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket").parquet(f"{root}/fact"))
+        finally:
+            batch.unpersist()
+    return upsert
+
+
+def start_fact_upsert(streams: dict[str, DataFrame], dimensions: dict[str, DataFrame], root: str,
+                      checkpoint: str, buckets: int = 64, available_now: bool = True) -> StreamingQuery:
+    """Start the upsert stream; the fact table is kept under ``root``/fact."""
+    writer = (tagged_union(streams).writeStream
+              .foreachBatch(_upsert_batch(root, dimensions, buckets))
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def current_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table as it stands."""
+    return spark.read.parquet(f"{root}/fact").select(*FACT_COLUMNS)
