@@ -49,7 +49,8 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, places: in
     unit = 10 ** places
     magnitude = floor_div(F.abs(n) * F.lit(2 * unit).cast(WHOLE) + d, d * 2)
     signed = F.when(n < 0, -magnitude).otherwise(magnitude)
-    return F.when(d > 0, signed.cast("double") / F.lit(float(unit)))
+    scaled = signed / F.lit(unit).cast("decimal(10,0)")
+    return F.when(d > 0, scaled.cast("double"))
 
 
 def cents(money: Column | str) -> Column:
