@@ -86,14 +86,19 @@ def status_flags(orders: DataFrame) -> DataFrame:
 
 
 def _item_attributes(tables: dict[str, DataFrame]) -> DataFrame:
-    """Item roll-up with the category translation and seller state looked up."""
-    products = tables["products"].select("product_id", "product_category_name")
+    """Item roll-up with the category translation and seller state looked up.
+
+    Translations are joined to products first, at product grain, so the
+    order-grain roll-up meets one product lookup instead of two.
+    """
     translation = tables["category_translation"].select(
         "product_category_name", "product_category_name_english")
+    categories = (tables["products"].select("product_id", "product_category_name")
+                  .join(translation, "product_category_name", "left")
+                  .select("product_id", "product_category_name_english"))
     sellers = tables["sellers"].select("seller_id", "seller_state")
     return (items_rollup(tables["order_items"])
-            .join(products, "product_id", "left")
-            .join(translation, "product_category_name", "left")
+            .join(categories, "product_id", "left")
             .join(sellers, "seller_id", "left")
             .select("order_id", "price", "freight_value",
                     "product_category_name_english", "seller_state"))

@@ -8,7 +8,9 @@ with the wrong number of fields, is rejected whole into a quarantine table
 together with its file name; the other lines are stored.
 
 Files are parsed in multi-line mode (quoted line breaks), which Spark reads one
-task per file, so large exports should come as many files.
+task per file, so large exports should come as many files. Rows should be
+separated by LF: with CR LF row separators the parser rewrites a CR LF inside
+a quoted field as LF.
 """
 
 from __future__ import annotations
