@@ -8,7 +8,7 @@ are joined without aggregation: an order with two reviews gives two fact rows.
 Join plan: orders meet customers on ``customer_id`` first (both order grain),
 then the item roll-up, payment roll-up and reviews on ``order_id``. The roll-ups
 come out of their aggregation already hash-partitioned by ``order_id``, so the
-three ``order_id`` joins share one partitioning. Dimension sides are broadcast
+``order_id`` joins share one partitioning. Dimension sides are broadcast
 by the optimizer only when their measured size is under the broadcast
 threshold; otherwise they are sort-merge joined, and adaptive execution splits
 skewed partitions (one seller holds a large share of item lines).
@@ -104,6 +104,34 @@ def _item_attributes(tables: dict[str, DataFrame]) -> DataFrame:
                     "product_category_name_english", "seller_state"))
 
 
+def _order_grain(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per order with customer, item and payment attributes."""
+    orders = tables["shop_orders"].select(*ORDER_COLUMNS)
+    customers = tables["customers"].select("customer_id", "customer_city", "customer_state")
+    return (orders
+            .join(customers, "customer_id", "left")
+            .join(_item_attributes(tables), "order_id", "left")
+            .join(payments_rollup(tables["order_payments"]), "order_id", "left"))
+
+
+def attach_reviews(per_order: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row per order and review row; an order without reviews keeps one
+    row with a NULL score.
+
+    Written as an inner join plus the orders that have no review (anti join
+    against the distinct reviewed order ids), which is the same as a left
+    outer join. Unlike the outer join, the inner join lets adaptive execution
+    split an order holding a huge share of the reviews over many tasks, and
+    the distinct ids are combined map-side before they are shuffled.
+    """
+    scores = reviews.select("order_id", F.col("review_score").cast("int").alias("review_score"))
+    reviewed = per_order.join(scores, "order_id", "inner")
+    reviewed_ids = scores.select("order_id").distinct()
+    unreviewed = (per_order.join(reviewed_ids, "order_id", "left_anti")
+                  .withColumn("review_score", F.lit(None).cast("int")))
+    return reviewed.unionByName(unreviewed)
+
+
 def master_view(tables: dict[str, DataFrame]) -> DataFrame:
     """Orders flattened with items, payments, reviews, customer, category and seller.
 
@@ -111,22 +139,15 @@ def master_view(tables: dict[str, DataFrame]) -> DataFrame:
     Freight and payment default to 0; price, review score and seller state stay
     NULL where nothing is found.
     """
-    orders = tables["shop_orders"].select(*ORDER_COLUMNS)
-    customers = tables["customers"].select("customer_id", "customer_city", "customer_state")
-    reviews = tables["order_reviews"].select("order_id", "review_score")
+    joined = attach_reviews(_order_grain(tables), tables["order_reviews"])
     zero = F.lit(0).cast(MONEY_SUM)
-    joined = (orders
-              .join(customers, "customer_id", "left")
-              .join(_item_attributes(tables), "order_id", "left")
-              .join(payments_rollup(tables["order_payments"]), "order_id", "left")
-              .join(reviews, "order_id", "left"))
     return joined.select(
         *ORDER_COLUMNS,
         F.col("price"),
         F.coalesce(F.col("freight_value"), zero).alias("freight_value"),
         F.col("payment_type"),
         F.coalesce(F.col("payment_value"), zero).alias("payment_value"),
-        F.col("review_score").cast("int").alias("review_score"),
+        F.col("review_score"),
         "customer_city",
         "customer_state",
         "product_category_name_english",
@@ -153,11 +174,11 @@ def master_orders(tables: dict[str, DataFrame], neutral_review: int = NEUTRAL_RE
 def review_per_order(order_reviews: DataFrame) -> DataFrame:
     """One score per order: the mean of its distinct review rows, halves rounded up.
 
-    The reviews are hash-partitioned by ``order_id`` once; removing exact
-    repeats and averaging both reuse that partitioning, so the long review
-    texts are shuffled a single time.
+    Exact repeats are removed on all columns first (combined map-side and
+    spread by the whole row, so an order with very many reviews does not land
+    in one task), then scores are summed and counted per order.
     """
-    distinct_rows = order_reviews.repartition("order_id").dropDuplicates()
+    distinct_rows = order_reviews.dropDuplicates()
     per_order = distinct_rows.groupBy("order_id").agg(
         F.sum("review_score").alias("score_sum"), F.count("review_score").alias("score_n"))
     n, d = F.col("score_sum"), F.col("score_n")

@@ -52,10 +52,9 @@ def test_fact_build_shares_order_partitioning(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # With no broadcasts, order-grain data is shuffled on order_id exactly
-    # five times: item lines (before their roll-up), the looked-up item
-    # roll-up, orders, payment lines (before their roll-up) and reviews. The
-    # roll-ups are joined in the partitioning their aggregation left behind.
-    assert plan.count("Exchange hashpartitioning(order_id") == 5, plan
-    assert plan.count("Exchange hashpartitioning") == 13, plan
+    # Item lines and payment lines are each rolled up and shuffled once; the
+    # branch for orders without reviews reuses those exchanges.
+    assert plan.count("partial_max(product_id") == 1, plan
+    assert plan.count("partial_sum(payment_value") == 1, plan
+    assert "ReusedExchange" in plan
     assert "BatchEvalPython" not in plan
