@@ -294,3 +294,37 @@ def one_time_buyer_share(shop_orders: DataFrame, customers: DataFrame) -> DataFr
                     F.count(F.when(F.col("n_orders") == 1, 1)).alias("one_time_persons"))
     return g.select("persons", "one_time_persons",
                     rounded_ratio(F.col("one_time_persons") * 100, "persons").alias("pct_one_time"))
+
+
+def seller_delivery_lateness(m: DataFrame) -> DataFrame:
+    """Share of delivered orders that reached the customer after the estimated
+    date, per seller state and purchase month.
+
+    Delivered orders with a known delivery date count; an order is late when
+    its delivery's calendar date is after the estimated date. Orders count once
+    whatever their number of review rows.
+    """
+    ts = F.col("order_purchase_timestamp")
+    late = F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")
+    g = (_delivered(m).where(F.col("order_delivered_customer_date").isNotNull())
+         .groupBy("seller_state", F.year(ts).alias("year"), F.month(ts).alias("month"))
+         .agg(distinct_orders().alias("delivered_orders"),
+              F.count_distinct(F.when(late, F.col("order_id"))).alias("late_orders")))
+    return (g.select("seller_state", F.col("year").cast("int").alias("year"),
+                     F.col("month").cast("int").alias("month"), "delivered_orders", "late_orders",
+                     rounded_ratio(F.col("late_orders") * 100, "delivered_orders").alias("pct_late"))
+            .orderBy(F.asc_nulls_first("seller_state"), "year", "month"))
+
+
+def review_response_time(order_reviews: DataFrame) -> DataFrame:
+    """Reviews and mean whole days from review creation to its answer, per score.
+
+    Every exported review row counts; rows whose answer is missing or precedes
+    the creation add nothing to the mean.
+    """
+    created, answered = F.col("review_creation_date"), F.col("review_answer_timestamp")
+    days = F.when(answered >= created, F.timestamp_diff("DAY", created, answered))
+    g = order_reviews.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"), *mean_parts("days", days))
+    return (g.select("review_score", "reviews", mean_of("days").alias("avg_response_days"))
+            .orderBy(F.asc_nulls_first("review_score")))

@@ -257,3 +257,11 @@ def join_key_layout(spark: SparkSession, folder: str) -> DataFrame:
 def raw_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     tables = read_tables(spark, folder, ("shop_orders", "order_items", "order_reviews", "products"))
     return quality.raw_quality_report(spark, tables)
+
+
+def seller_delivery_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.seller_delivery_lateness(_fact(spark, folder))
+
+
+def review_response_time(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.review_response_time(read_table(spark, folder, "order_reviews"))

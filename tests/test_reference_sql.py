@@ -54,6 +54,8 @@ CHECKED: tuple[tuple[str, str], ...] = (
     ("state_segment_mix", "state_segment_mix"),
     ("rfm_segments_by_person", "rfm_segments_by_person"),
     ("load_row_counts", "load_row_counts"),
+    ("seller_delivery_lateness", "seller_delivery_lateness"),
+    ("review_response_time", "review_response_time"),
 )
 
 
