@@ -112,3 +112,15 @@ def month_start(year: int, month: int) -> Column:
 
 def next_month_start(year: int, month: int) -> Column:
     return ts_literal(year + month // 12, month % 12 + 1)
+
+
+# Accented lower-case letters of the shop's city names and their plain forms,
+# position by position.
+ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ"
+PLAIN = "aaaaaeeeeiiiiooooouuuucn"
+
+
+def city_key(city: Column | str) -> Column:
+    """A city name with case, accents, no-break spaces and padding removed."""
+    text = F.translate(F.lower(F.regexp_replace(col(city), "\u00a0", " ")), ACCENTED, PLAIN)
+    return F.trim(F.regexp_replace(text, " +", " "))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.measures import (
     cents,
+    city_key,
     delivery_bucket,
     distinct_orders,
     is_delivered,
@@ -328,3 +329,18 @@ def review_response_time(order_reviews: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("reviews"), *mean_parts("days", days))
     return (g.select("review_score", "reviews", mean_of("days").alias("avg_response_days"))
             .orderBy(F.asc_nulls_first("review_score")))
+
+
+def customer_city_revenue(m: DataFrame) -> DataFrame:
+    """Delivered orders and revenue per customer state and city, with city
+    spellings that differ only in case, accents or padding counted together.
+
+    ``spellings`` is the number of distinct raw spellings merged into the city.
+    """
+    g = (_delivered(m).where(F.col("customer_city").isNotNull())
+         .groupBy("customer_state", city_key("customer_city").alias("city"))
+         .agg(distinct_orders().alias("delivered_orders"), revenue_sum().alias("rev"),
+              F.count_distinct("customer_city").alias("spellings")))
+    return (g.select("customer_state", "city", "delivered_orders", money_double("rev").alias("total_revenue"),
+                     "spellings")
+            .orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_first("customer_state"), "city"))

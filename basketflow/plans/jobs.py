@@ -265,3 +265,7 @@ def seller_delivery_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_response_time(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.review_response_time(read_table(spark, folder, "order_reviews"))
+
+
+def customer_city_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.customer_city_revenue(_fact(spark, folder))

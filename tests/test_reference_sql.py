@@ -56,6 +56,7 @@ CHECKED: tuple[tuple[str, str], ...] = (
     ("load_row_counts", "load_row_counts"),
     ("seller_delivery_lateness", "seller_delivery_lateness"),
     ("review_response_time", "review_response_time"),
+    ("customer_city_revenue", "customer_city_revenue"),
 )
 
 
