@@ -127,13 +127,3 @@ FACT_COLUMNS: tuple[str, ...] = ORDER_COLUMNS + (
     "is_processing",
     "is_unavailable",
 )
-
-SEGMENT_COLUMNS: tuple[str, ...] = (
-    "recency",
-    "frequency",
-    "monetary",
-    "r_score",
-    "m_score",
-    "f_score",
-    "customer_segment",
-)

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-EVENT_COLUMNS = ("order_id", "is_order", "order_status", "year", "month", "item_cents")
 STATE_SCHEMA = "has_order boolean, delivered boolean, year int, month int, item_cents long, counted_cents long, counted boolean"
 DELTA_SCHEMA = "year int, month int, d_orders long, d_cents long"
 
