@@ -23,6 +23,18 @@ DELIVERY_BUCKETS: tuple[tuple[int, str], ...] = (
 )
 LAST_BUCKET = "05 — 29+ days"
 
+# Buckets of whole days between a person's consecutive delivered orders:
+# inclusive upper bound in days and label. Longer gaps get the fallback label.
+GAP_BUCKETS: tuple[tuple[int, str], ...] = (
+    (0, "0 days"),
+    (7, "1-7 days"),
+    (30, "8-30 days"),
+    (90, "31-90 days"),
+    (180, "91-180 days"),
+    (365, "181-365 days"),
+)
+LAST_GAP_BUCKET = "366+ days"
+
 
 def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -96,6 +108,16 @@ def delivery_bucket(days: Column | str = "delivery_days") -> Column:
     return expr.otherwise(F.lit(LAST_BUCKET))
 
 
+def gap_bucket(days: Column | str) -> tuple[Column, Column]:
+    """Position (1-based) and label of a gap in whole days."""
+    d = col(days)
+    rank, label = None, None
+    for i, (bound, text) in enumerate(GAP_BUCKETS, start=1):
+        rank = F.when(d <= bound, F.lit(i)) if rank is None else rank.when(d <= bound, F.lit(i))
+        label = F.when(d <= bound, F.lit(text)) if label is None else label.when(d <= bound, F.lit(text))
+    return rank.otherwise(F.lit(len(GAP_BUCKETS) + 1)), label.otherwise(F.lit(LAST_GAP_BUCKET))
+
+
 def is_delivered() -> Column:
     """Exact status match: case and white space matter."""
     return F.col("order_status") == F.lit("delivered")

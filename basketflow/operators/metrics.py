@@ -28,6 +28,7 @@ from basketflow.functions.measures import (
     city_key,
     delivery_bucket,
     distinct_orders,
+    gap_bucket,
     is_delivered,
     mean_of,
     mean_parts,
@@ -344,3 +345,48 @@ def customer_city_revenue(m: DataFrame) -> DataFrame:
     return (g.select("customer_state", "city", "delivered_orders", money_double("rev").alias("total_revenue"),
                      "spellings")
             .orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_first("customer_state"), "city"))
+
+
+def repeat_purchase_interval(shop_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Whole days between consecutive delivered orders of the same person
+    (customer_unique_id), as a histogram over gap buckets.
+
+    Each (person, order) pair counts once, at the order's earliest purchase
+    timestamp; orders without a purchase timestamp or person are left out. A
+    person with n such orders contributes n - 1 gaps. ``persons`` counts the
+    persons with at least one gap in the bucket.
+
+    Orders are first reduced to one row per person and calendar day (order
+    count, first and last timestamp). Two orders on the same day are less than
+    a day apart, so the n - 1 gaps inside a day are all 0 whole days, and the
+    gap into a later day runs from the previous day's last order to that day's
+    first. The only window therefore runs over per-day rows, at most one per
+    calendar day per person, so a person with a huge share of the orders
+    never gathers their order rows into one task.
+    """
+    ts = F.col("ts")
+    orders = (shop_orders.where(is_delivered() & F.col("order_purchase_timestamp").isNotNull())
+              .select("order_id", "customer_id", F.col("order_purchase_timestamp").alias("ts")))
+    persons = customers.where(F.col("customer_unique_id").isNotNull()).select("customer_id", "customer_unique_id")
+    per_order = (orders.join(persons, "customer_id", "inner")
+                 .groupBy("customer_unique_id", "order_id").agg(F.min(ts).alias("ts")))
+    per_day = (per_order.groupBy("customer_unique_id", F.to_date(ts).alias("day"))
+               .agg(F.count(F.lit(1)).alias("n"), F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts")))
+    previous_last = F.lag("last_ts").over(Window.partitionBy("customer_unique_id").orderBy("day"))
+    per_day = per_day.select("customer_unique_id", "n",
+                             F.timestamp_diff("DAY", previous_last, F.col("first_ts")).alias("across"))
+    across = F.col("across")
+    # Each per-day row yields up to two weighted gaps: the one from the
+    # previous day and the n - 1 gaps of 0 days inside the day.
+    gap = "struct<gaps:bigint,days:bigint>"
+    kinds = F.array(F.when(across.isNotNull(), F.struct(F.lit(1).alias("gaps"), across.alias("days"))).cast(gap),
+                    F.when(F.col("n") > 1, F.struct((F.col("n") - 1).alias("gaps"), F.lit(0).alias("days"))).cast(gap))
+    gaps = (per_day.select("customer_unique_id", F.explode(kinds).alias("g"))
+            .where(F.col("g").isNotNull()).select("customer_unique_id", "g.gaps", "g.days"))
+    rank, label = gap_bucket("days")
+    g = (gaps.groupBy(rank.alias("bucket_order"), label.alias("gap_bucket"))
+         .agg(F.sum("gaps").alias("gaps"), F.count_distinct("customer_unique_id").alias("persons"),
+              F.sum(F.col("gaps") * F.col("days")).alias("days__n"), F.sum("gaps").alias("days__d")))
+    return (g.select(F.col("bucket_order").cast("int").alias("bucket_order"), "gap_bucket", "gaps", "persons",
+                     mean_of("days").alias("avg_gap_days"))
+            .orderBy("bucket_order"))

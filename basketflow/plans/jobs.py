@@ -269,3 +269,7 @@ def review_response_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_city_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.customer_city_revenue(_fact(spark, folder))
+
+
+def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.repeat_purchase_interval(_orders(spark, folder), read_table(spark, folder, "customers"))

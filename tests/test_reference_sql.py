@@ -57,6 +57,7 @@ CHECKED: tuple[tuple[str, str], ...] = (
     ("seller_delivery_lateness", "seller_delivery_lateness"),
     ("review_response_time", "review_response_time"),
     ("customer_city_revenue", "customer_city_revenue"),
+    ("repeat_purchase_interval", "repeat_purchase_interval"),
 )
 
 
