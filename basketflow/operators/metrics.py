@@ -390,3 +390,23 @@ def repeat_purchase_interval(shop_orders: DataFrame, customers: DataFrame) -> Da
     return (g.select(F.col("bucket_order").cast("int").alias("bucket_order"), "gap_bucket", "gaps", "persons",
                      mean_of("days").alias("avg_gap_days"))
             .orderBy("bucket_order"))
+
+
+def payment_installment_mix(order_payments: DataFrame) -> DataFrame:
+    """Payments per payment type and number of installments.
+
+    Every payment row counts. ``avg_value`` is the mean payment value and
+    ``pct_of_type_value`` the group's share of its payment type's total value
+    (NULL when that total is 0). The share's window runs over the grouped rows,
+    one per type and installment count.
+    """
+    g = order_payments.groupBy("payment_type", "payment_installments").agg(
+        F.count(F.lit(1)).alias("payments"), distinct_orders().alias("orders"),
+        F.sum("payment_value").alias("paid"), F.sum(cents("payment_value")).alias("c"),
+        F.count("payment_value").alias("n"))
+    type_total = F.sum("c").over(Window.partitionBy("payment_type"))
+    return (g.select("payment_type", "payment_installments", "payments", "orders",
+                     money_double("paid").alias("total_value"),
+                     rounded_ratio("c", F.col("n") * 100).alias("avg_value"),
+                     rounded_ratio(F.col("c") * 100, type_total).alias("pct_of_type_value"))
+            .orderBy(F.asc_nulls_first("payment_type"), F.asc_nulls_first("payment_installments")))

@@ -273,3 +273,7 @@ def customer_city_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.repeat_purchase_interval(_orders(spark, folder), read_table(spark, folder, "customers"))
+
+
+def payment_installment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.payment_installment_mix(read_table(spark, folder, "order_payments"))

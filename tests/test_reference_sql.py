@@ -58,6 +58,7 @@ CHECKED: tuple[tuple[str, str], ...] = (
     ("review_response_time", "review_response_time"),
     ("customer_city_revenue", "customer_city_revenue"),
     ("repeat_purchase_interval", "repeat_purchase_interval"),
+    ("payment_installment_mix", "payment_installment_mix"),
 )
 
 
