@@ -4,6 +4,8 @@ the order-grain roll-ups."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from basketflow.operators import fact, metrics
@@ -58,3 +60,22 @@ def test_fact_build_shares_order_partitioning(spark, sf0001):
     assert plan.count("partial_sum(payment_value") == 1, plan
     assert "ReusedExchange" in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_repeat_purchase_window_sees_only_per_day_rows(spark, sf0001):
+    from basketflow.plans import jobs
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = jobs.repeat_purchase_interval(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # Each input is read once, and the only window is partitioned by person
+    # alone, over rows already grouped by person and calendar day.
+    assert text.count("FileScan parquet") == 2, text
+    windows = re.findall(r"Window \[.*\], \[([^\]]*)\], \[[^\]]*\]", text)
+    assert len(windows) == 1 and re.fullmatch(r"customer_unique_id#\d+", windows[0]), windows
+    below = text[text.index("Window ["):]
+    keys = re.search(r"HashAggregate\(keys=\[([^\]]*)\], functions=\[count\(1\)", below).group(1).split(", ")
+    assert len(keys) == 2 and keys[0].startswith("customer_unique_id#"), keys
+    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
