@@ -7,6 +7,9 @@ folder.
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime join choice, skew
@@ -36,16 +39,19 @@ def build_session(app_name: str = "basketflow", master: str | None = None,
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: stored tables and checkpoints must
-    live in storage every executor can reach.
+    Where the session names none, a local session (one machine, one process)
+    gets a fresh temporary folder, which it then keeps. On a cluster this
+    raises instead: stored tables and checkpoints must live in storage every
+    executor can reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for stored tables and checkpoints"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for stored tables and checkpoints"
-        )
     return root.rstrip("/")
 
 
