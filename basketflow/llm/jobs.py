@@ -3,18 +3,27 @@ holds the Parquet tables, and returns its result as a DataFrame."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.llm import mixing
 from basketflow.llm.decontamination import benchmark_overlap, is_contaminated
 from basketflow.llm.near_duplicates import near_duplicate_groups
+from basketflow.llm.repeats import remove_repeats
+from basketflow.llm.token_files import token_file_contents, write_token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def default_tokenizer() -> str:
+    """The byte-level tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicate_groups(_table(spark, folder, "documents"), words=3, percent=85)
@@ -34,3 +43,14 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         is_contaminated().alias("contaminated"))
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token files, and what these hold per document."""
+    return token_file_contents(write_token_files(_table(spark, folder, "documents"), default_tokenizer()))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without passages of 35 words or more that occur more than once."""
+    return remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -66,6 +66,12 @@ def _running(values: np.ndarray, base: np.uint64) -> np.ndarray:
     return out
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _BYTE_CODES) -> np.ndarray:
+    """One 64-bit hash for each span of bytes."""
+    running = _running(codes[data], _BASE)
+    return mix((running[ends] - running[starts]) * _power_tables(_BASE, len(data) + 1)[1][starts])
+
+
 @dataclass
 class Words:
     """Words of consecutive texts of one array.
@@ -153,7 +159,5 @@ def scan_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool
         after[own] = False
         starts = np.flatnonzero(inside & ~before[:-1])
         ends = np.flatnonzero(inside & ~after[1:]) + 1
-        running = _running(codes[part], _BASE)
-        hashes = mix((running[ends] - running[starts]) * _power_tables(_BASE, len(part) + 1)[1][starts])
-        yield Words(row, np.searchsorted(starts, own), starts, ends, hashes, part, own)
+        yield Words(row, np.searchsorted(starts, own), starts, ends, span_hashes(part, starts, ends, codes), part, own)
         row = end
