@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from basketflow.llm import mixing
 from basketflow.llm.decontamination import benchmark_overlap, is_contaminated
 from basketflow.llm.near_duplicates import near_duplicate_groups
+from basketflow.llm.quality import document_statistics, fit_quality, is_held_out, score_quality
 from basketflow.llm.repeats import remove_repeats
+from basketflow.llm.staging import staged
 from basketflow.llm.token_files import token_file_contents, write_token_files
 
 
@@ -54,3 +56,13 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without passages of 35 words or more that occur more than once."""
     return remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, by a model that has not seen a third of them."""
+    statistics = staged(document_statistics(_table(spark, folder, "documents")), "statistics")
+    held_out = F.coalesce(is_held_out(F.col("id")), F.lit(False))
+    model = fit_quality(statistics.where(~held_out), _table(spark, folder, "labels"))
+    return score_quality(statistics, model).select(
+        F.col("id").alias("doc_id"), held_out.alias("held_out"), "score",
+        F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
