@@ -77,11 +77,11 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_i
             system, local = _located(path)
             system.create_dir(local.rpartition("/")[0])
             out = system.open_output_stream(local)
-        ids, bounds = encoder.encode(batch["text"])
-        out.write(np.insert(ids.astype(kind), bounds[1:], kind.type(end_id)).tobytes())
+        for ids, bounds in encoder.encode(batch["text"]):
+            out.write(np.insert(ids.astype(kind), bounds[1:], kind.type(end_id)).tobytes())
+            counts.append(np.diff(bounds) + 1)
         keys.append(batch["key"].fill_null(0).to_numpy())
         known.append(batch["key"].is_valid().to_numpy(zero_copy_only=False))
-        counts.append(np.diff(bounds) + 1)
     if out is None:
         return
     keys, known, counts = (np.concatenate(x) for x in (keys, known, counts))

@@ -10,6 +10,7 @@ The result is what encoding whole texts gives.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,9 +21,12 @@ from basketflow.llm.words import span_hashes, string_parts
 
 # Slots for pieces that a worker remembers, as a power of two; ids kept for them,
 # and bytes encoded in one call.
-_SLOT_BITS = 22
-_REMEMBERED_IDS = 1 << 24
+_SLOT_BITS = 21
+_REMEMBERED_IDS = 1 << 23
 _CALL_BYTES = 1 << 16
+# Bytes of texts, and pieces of them, that are looked at together.
+_BLOCK_BYTES = 1 << 21
+_BLOCK_PIECES = 1 << 18
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
@@ -104,10 +108,19 @@ class TextEncoder:
         self._keys[slots], self._at[slots], self._n[slots] = keys[own], at[own], n[own]
         return at, n
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, one after the other, and the bounds of each text's ids."""
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of all texts, one after the other, and the bounds of each text's ids.
+
+        Comes in blocks of consecutive texts; a long text is a block of its own.
+        """
         data, edges = string_parts(texts)
-        data, edges = data[edges[0]:edges[-1]], edges - edges[0]
+        row = 0
+        while row < len(edges) - 1:
+            end = max(row + 1, int(np.searchsorted(edges, edges[row] + _BLOCK_BYTES, side="right")) - 1)
+            yield self._encode_block(data[edges[row]:edges[end]], edges[row:end + 1] - edges[row])
+            row = end
+
+    def _encode_block(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(edges), np.int64)
         spaces = np.flatnonzero(_SPACE[data[1:]]) + 1
@@ -117,6 +130,14 @@ class TextEncoder:
         cut[edges[:-1][edges[:-1] < len(data)]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
+        parts = [self._piece_ids(data[starts[i]:ends[min(i + _BLOCK_PIECES, len(ends)) - 1]],
+                                 starts[i:i + _BLOCK_PIECES] - starts[i], ends[i:i + _BLOCK_PIECES] - starts[i])
+                 for i in range(0, len(starts), _BLOCK_PIECES)]
+        ids, n = (np.concatenate(x) for x in zip(*parts))
+        return ids, np.concatenate([[0], np.cumsum(n)])[np.searchsorted(starts, edges)]
+
+    def _piece_ids(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of consecutive pieces, and how many each one has."""
         hashes = span_hashes(data, starts, ends)
         if self._used > _REMEMBERED_IDS:
             self._forget()
@@ -128,8 +149,7 @@ class TextEncoder:
             first = unknown[first]
             learnt = self._learn(data, starts[first], ends[first], keys)
             at[unknown], n[unknown] = (x[piece] for x in learnt)
-        ids = self._ids[_ranges(at, n)]
-        return ids, np.concatenate([[0], np.cumsum(n)])[np.searchsorted(starts, edges)]
+        return self._ids[_ranges(at, n)], n
 
 
 @lru_cache(maxsize=1)
