@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.llm import mixing
+from basketflow.llm.conversations import chat_texts
 from basketflow.llm.decontamination import benchmark_overlap, is_contaminated
+from basketflow.llm.language_model import score_documents
 from basketflow.llm.near_duplicates import near_duplicate_groups
 from basketflow.llm.quality import document_statistics, fit_quality, is_held_out, score_quality
 from basketflow.llm.repeats import remove_repeats
@@ -66,3 +68,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(statistics, model).select(
         F.col("id").alias("doc_id"), held_out.alias("held_out"), "score",
         F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
+
+
+def chat_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged conversations as chat texts, each with all its turns and only once."""
+    return chat_texts(_table(spark, folder, "conversations"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document's words are after those of all other documents."""
+    return score_documents(_table(spark, folder, "documents"))
