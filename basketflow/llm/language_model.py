@@ -24,7 +24,7 @@ from basketflow.llm.words import scan_words
 ORDER = 2
 BACKOFF = 0.4
 # Bytes of text in a pack, and as many packs as ranges of hashes.
-PACK_BYTES = 1 << 24
+PACK_BYTES = 1 << 23
 
 
 def _pack_bytes(values: np.ndarray) -> bytes:
