@@ -16,6 +16,8 @@ skewed partitions (one seller holds a large share of item lines).
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,76 +87,69 @@ def status_flags(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", *status_flag_exprs())
 
 
-def _item_attributes(tables: dict[str, DataFrame]) -> DataFrame:
-    """Item roll-up with the category translation and seller state looked up.
+def _item_attributes(tables: dict[str, DataFrame], wanted: Collection[str]) -> DataFrame:
+    """Item roll-up with the category translation and seller state, where wanted.
 
     Translations are joined to products first, at product grain, so the
     order-grain roll-up meets one product lookup instead of two.
     """
-    translation = tables["category_translation"].select(
-        "product_category_name", "product_category_name_english")
-    categories = (tables["products"].select("product_id", "product_category_name")
-                  .join(translation, "product_category_name", "left")
-                  .select("product_id", "product_category_name_english"))
-    sellers = tables["sellers"].select("seller_id", "seller_state")
-    return (items_rollup(tables["order_items"])
-            .join(categories, "product_id", "left")
-            .join(sellers, "seller_id", "left")
-            .select("order_id", "price", "freight_value",
-                    "product_category_name_english", "seller_state"))
-
-
-def _order_grain(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per order with customer, item and payment attributes."""
-    orders = tables["shop_orders"].select(*ORDER_COLUMNS)
-    customers = tables["customers"].select("customer_id", "customer_city", "customer_state")
-    return (orders
-            .join(customers, "customer_id", "left")
-            .join(_item_attributes(tables), "order_id", "left")
-            .join(payments_rollup(tables["order_payments"]), "order_id", "left"))
+    items = items_rollup(tables["order_items"])
+    if "product_category_name_english" in wanted:
+        translation = tables["category_translation"].select(
+            "product_category_name", "product_category_name_english")
+        categories = (tables["products"].select("product_id", "product_category_name")
+                      .join(translation, "product_category_name", "left")
+                      .select("product_id", "product_category_name_english"))
+        items = items.join(categories, "product_id", "left")
+    if "seller_state" in wanted:
+        items = items.join(tables["sellers"].select("seller_id", "seller_state"), "seller_id", "left")
+    return items.drop("product_id", "seller_id")
+
+
+def _order_grain(tables: dict[str, DataFrame], columns: Collection[str]) -> DataFrame:
+    """One row per order with those of its customer, item and payment attributes
+    that ``columns`` names; tables that have none of them are not read."""
+    wanted = set(columns)
+    joined = tables["shop_orders"].select(*ORDER_COLUMNS)
+    if wanted & {"customer_city", "customer_state"}:
+        customers = tables["customers"].select("customer_id", "customer_city", "customer_state")
+        joined = joined.join(customers, "customer_id", "left")
+    if wanted & {"price", "freight_value", "product_category_name_english", "seller_state"}:
+        joined = joined.join(_item_attributes(tables, wanted), "order_id", "left")
+    if wanted & {"payment_type", "payment_value"}:
+        joined = joined.join(payments_rollup(tables["order_payments"]), "order_id", "left")
+    return joined
 
 
 def attach_reviews(per_order: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row per order and review row; an order without reviews keeps one
     row with a NULL score.
 
-    Written as an inner join plus the orders that have no review (anti join
-    against the distinct reviewed order ids), which is the same as a left
-    outer join. Unlike the outer join, the inner join lets adaptive execution
-    split an order holding a huge share of the reviews over many tasks, and
-    the distinct ids are combined map-side before they are shuffled.
+    Reviews are counted per order and score first, which combines map-side, so
+    an order with very many reviews brings a handful of rows to the join. Each
+    is then repeated as often as it was counted.
     """
-    scores = reviews.select("order_id", F.col("review_score").cast("int").alias("review_score"))
-    reviewed = per_order.join(scores, "order_id", "inner")
-    reviewed_ids = scores.select("order_id").distinct()
-    unreviewed = (per_order.join(reviewed_ids, "order_id", "left_anti")
-                  .withColumn("review_score", F.lit(None).cast("int")))
-    return reviewed.unionByName(unreviewed)
+    scores = reviews.groupBy("order_id", F.col("review_score").cast("int").alias("review_score")).agg(
+        F.count("*").cast("int").alias("_copies"))
+    joined = per_order.join(scores, "order_id", "left")
+    copies = F.array_repeat(F.lit(0), F.coalesce("_copies", F.lit(1)))
+    return joined.withColumn("_copy", F.explode(copies)).drop("_copy", "_copies")
 
 
-def master_view(tables: dict[str, DataFrame]) -> DataFrame:
+def master_view(tables: dict[str, DataFrame], columns: Collection[str] = FACT_COLUMNS) -> DataFrame:
     """Orders flattened with items, payments, reviews, customer, category and seller.
 
     One row per order and review row (an order without reviews gives one row).
     Freight and payment default to 0; price, review score and seller state stay
-    NULL where nothing is found.
+    NULL where nothing is found. With ``columns``, only these are built, and
+    only the tables that they come from are joined.
     """
-    joined = attach_reviews(_order_grain(tables), tables["order_reviews"])
+    joined = attach_reviews(_order_grain(tables, columns), tables["order_reviews"])
     zero = F.lit(0).cast(MONEY_SUM)
-    return joined.select(
-        *ORDER_COLUMNS,
-        F.col("price"),
-        F.coalesce(F.col("freight_value"), zero).alias("freight_value"),
-        F.col("payment_type"),
-        F.coalesce(F.col("payment_value"), zero).alias("payment_value"),
-        F.col("review_score"),
-        "customer_city",
-        "customer_state",
-        "product_category_name_english",
-        "seller_state",
-        delivery_days_expr().alias("delivery_days"),
-        *status_flag_exprs(),
-    )
+    made = {name: F.coalesce(F.col(name), zero).alias(name) for name in ("freight_value", "payment_value")}
+    made["delivery_days"] = delivery_days_expr().alias("delivery_days")
+    made |= {name: flag for (name, _), flag in zip(STATUS_FLAGS, status_flag_exprs())}
+    return joined.select(*[made.get(name, F.col(name)) for name in FACT_COLUMNS if name in columns])
 
 
 def fill_unknown_seller(fact: DataFrame, label: str = UNKNOWN_SELLER) -> DataFrame:
@@ -163,12 +158,17 @@ def fill_unknown_seller(fact: DataFrame, label: str = UNKNOWN_SELLER) -> DataFra
 
 
 def master_orders(tables: dict[str, DataFrame], neutral_review: int = NEUTRAL_REVIEW,
-                  unknown_label: str = UNKNOWN_SELLER) -> DataFrame:
+                  unknown_label: str = UNKNOWN_SELLER, columns: Collection[str] = FACT_COLUMNS) -> DataFrame:
     """The fact table all reports read: the view with a missing review set to
-    ``neutral_review`` and a missing seller state labelled ``unknown_label``."""
-    view = master_view(tables).withColumn(
-        "review_score", F.coalesce(F.col("review_score"), F.lit(neutral_review)).cast("int"))
-    return fill_unknown_seller(view, unknown_label).select(*FACT_COLUMNS)
+    ``neutral_review`` and a missing seller state labelled ``unknown_label``.
+
+    A report that reads only some ``columns`` can name them, which saves the
+    joins that the others need.
+    """
+    view = master_view(tables, columns)
+    if "review_score" in columns:
+        view = view.withColumn("review_score", F.coalesce(F.col("review_score"), F.lit(neutral_review)).cast("int"))
+    return fill_unknown_seller(view, unknown_label) if "seller_state" in columns else view
 
 
 def review_per_order(order_reviews: DataFrame) -> DataFrame:
@@ -189,8 +189,9 @@ def review_per_order(order_reviews: DataFrame) -> DataFrame:
 
 def master_orders_one_per_order(tables: dict[str, DataFrame],
                                 neutral_review: int = NEUTRAL_REVIEW,
-                                unknown_label: str = UNKNOWN_SELLER) -> DataFrame:
+                                unknown_label: str = UNKNOWN_SELLER,
+                                columns: Collection[str] = FACT_COLUMNS) -> DataFrame:
     """As :func:`master_orders`, but one row per order: reviews averaged first."""
     per_order = dict(tables)
     per_order["order_reviews"] = review_per_order(tables["order_reviews"])
-    return master_orders(per_order, neutral_review, unknown_label)
+    return master_orders(per_order, neutral_review, unknown_label, columns)

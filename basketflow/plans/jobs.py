@@ -12,12 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.operators import fact, metrics, profile, quality, rfm
+from basketflow.schema import FACT_COLUMNS, ORDER_COLUMNS
 from basketflow.sources import catalog
 from basketflow.sources.tables import read_fact_inputs, read_table, read_tables
 
 
-def _fact(spark: SparkSession, folder: str) -> DataFrame:
-    return fact.master_orders(read_fact_inputs(spark, folder))
+# What reports read of the orders themselves, which needs no join, and of their items' value.
+_ORDER = (*ORDER_COLUMNS, "delivery_days")
+_VALUE = ("price", "freight_value")
+
+
+def _fact(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The fact table, or only the named ``columns`` of it beside those of the orders."""
+    return fact.master_orders(read_fact_inputs(spark, folder), columns=(*_ORDER, *columns) if columns else FACT_COLUMNS)
 
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,71 +96,71 @@ def distinct_statuses(spark: SparkSession, folder: str) -> DataFrame:
 # Business reports ---------------------------------------------------------
 
 def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.category_revenue(_fact(spark, folder))
+    return metrics.category_revenue(_fact(spark, folder, *_VALUE, "review_score", "product_category_name_english"))
 
 
 def category_deep_dive(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.category_deep_dive(_fact(spark, folder))
+    return metrics.category_deep_dive(_fact(spark, folder, *_VALUE, "review_score", "product_category_name_english"))
 
 
 def delivery_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.delivery_baseline(_fact(spark, folder))
+    return metrics.delivery_baseline(_fact(spark, folder, "review_score"))
 
 
 def state_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.state_revenue(_fact(spark, folder))
+    return metrics.state_revenue(_fact(spark, folder, *_VALUE, "review_score", "customer_state"))
 
 
 def state_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.state_performance(_fact(spark, folder))
+    return metrics.state_performance(_fact(spark, folder, *_VALUE, "review_score", "customer_state"))
 
 
 def status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.status_breakdown(_fact(spark, folder))
+    return metrics.status_breakdown(_fact(spark, folder, "review_score"))
 
 
 def seller_state_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.seller_state_performance(_fact(spark, folder))
+    return metrics.seller_state_performance(_fact(spark, folder, *_VALUE, "review_score", "seller_state"))
 
 
 def payment_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.payment_breakdown(_fact(spark, folder))
+    return metrics.payment_breakdown(_fact(spark, folder, "payment_type", "payment_value"))
 
 
 def monthly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.monthly_revenue_growth(_fact(spark, folder))
+    return metrics.monthly_revenue_growth(_fact(spark, folder, *_VALUE))
 
 
 def month_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.month_completeness(_fact(spark, folder))
+    return metrics.month_completeness(_fact(spark, folder, *_VALUE))
 
 
 def delivery_bucket_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.delivery_bucket_reviews(_fact(spark, folder))
+    return metrics.delivery_bucket_reviews(_fact(spark, folder, "review_score"))
 
 
 def state_delivery_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.state_delivery_mix(_fact(spark, folder))
+    return metrics.state_delivery_mix(_fact(spark, folder, "review_score", "customer_state"))
 
 
 def state_freight_ratio(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.state_freight_ratio(_fact(spark, folder))
+    return metrics.state_freight_ratio(_fact(spark, folder, *_VALUE, "customer_state"))
 
 
 def state_top_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.state_top_categories(_fact(spark, folder))
+    return metrics.state_top_categories(_fact(spark, folder, *_VALUE, "review_score", "customer_state", "product_category_name_english"))
 
 
 def category_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.category_month_revenue(_fact(spark, folder))
+    return metrics.category_month_revenue(_fact(spark, folder, *_VALUE, "product_category_name_english"))
 
 
 def approx_category_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.approx_category_orders(_fact(spark, folder))
+    return metrics.approx_category_orders(_fact(spark, folder, "product_category_name_english"))
 
 
 def delivery_days_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.delivery_days_quantiles_approx(_fact(spark, folder))
+    return metrics.delivery_days_quantiles_approx(_fact(spark, folder, "customer_state"))
 
 
 def category_revenue_one_per_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,7 +178,7 @@ def one_time_buyer_share(spark: SparkSession, folder: str) -> DataFrame:
 # Customer segmentation ----------------------------------------------------
 
 def _order_values(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.rfm_order_values(_fact(spark, folder))
+    return rfm.rfm_order_values(_fact(spark, folder, *_VALUE))
 
 
 def rfm_order_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,7 +214,7 @@ def rfm_quartile_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _segments(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.rfm_segments(_fact(spark, folder))
+    return rfm.rfm_segments(_fact(spark, folder, *_VALUE))
 
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,11 +223,11 @@ def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_segments_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.rfm_segments(_fact(spark, folder), approximate=True)
+    return rfm.rfm_segments(_fact(spark, folder, *_VALUE), approximate=True)
 
 
 def rfm_segments_by_person(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.rfm_segments_by_person(_fact(spark, folder), read_table(spark, folder, "customers"))
+    return rfm.rfm_segments_by_person(_fact(spark, folder, *_VALUE), read_table(spark, folder, "customers"))
 
 
 def rfm_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,7 +267,7 @@ def raw_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seller_delivery_lateness(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.seller_delivery_lateness(_fact(spark, folder))
+    return metrics.seller_delivery_lateness(_fact(spark, folder, "seller_state"))
 
 
 def review_response_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,7 +275,7 @@ def review_response_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_city_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.customer_city_revenue(_fact(spark, folder))
+    return metrics.customer_city_revenue(_fact(spark, folder, *_VALUE, "customer_city", "customer_state"))
 
 
 def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
