@@ -8,7 +8,8 @@ it lets through, so an exact join has to follow.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SLOTS = 1 << 20
@@ -27,3 +28,19 @@ def bit_table(hashes: DataFrame, column: str) -> np.ndarray:
 
 def may_contain(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[(hashes >> np.uint64(44)).astype(np.int64)] >> (hashes & np.uint64(63))) & np.uint64(1) == 1
+
+
+def among(key: Column, found: DataFrame) -> Column:
+    """Whether rows with this ``key`` can be among ``found``; surely not where false.
+
+    Both sides name the key alike. Only rows for which this is true have to be
+    moved to join ``found``.
+    """
+    keys = found.select(F.xxhash64(key).alias("key"))
+    table = found.sparkSession.sparkContext.broadcast(bit_table(keys, "key"))
+
+    @F.arrow_udf("boolean")
+    def in_table(hashes: pa.Array) -> pa.Array:
+        return pa.array(may_contain(table.value, hashes.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)))
+
+    return in_table(F.xxhash64(key))

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.llm.bits import among
 from basketflow.llm.components import connected_components
 from basketflow.llm.staging import staged
 from basketflow.llm.words import mix, scan_words
@@ -184,7 +185,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80,
         F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("parts"))
     placed = members.join(parts, "component").select(
         "id", "component", "parts", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"), "signature")
-    sets = (placed.join(texts, "id").select("id", "component", "parts", "part", "signature", "text")
+    sets = (placed.join(texts.where(among(F.col("id"), members)), "id").select("id", "component", "parts", "part", "signature", "text")
             .mapInArrow(partial(_shingle_sets, words=words),
                         "id long, component long, parts int, part int, signature binary, shingles binary"))
     meetings = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
@@ -209,7 +210,10 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     """
     groups = staged(near_duplicate_groups(docs, words, percent, id_col, text_col), "groups")
     ids = groups.where(F.col(id_col).isNotNull())
-    kept = docs.join(ids.where("kept").select(id_col).distinct(), id_col, "left_semi").select(*docs.columns)
+    dropped = ids.where("not kept").select(id_col).distinct()
+    known, near = docs.where(F.col(id_col).isNotNull()), among(F.col(id_col).cast("long"), dropped)
+    kept = known.where(~near).unionByName(
+        known.where(near).join(dropped, id_col, "left_anti").select(*docs.columns))
     if not ids.groupBy(id_col).count().where("count > 1").isEmpty():
         kept = kept.dropDuplicates([id_col])
     return kept.unionByName(docs.where(F.col(id_col).isNull()))

@@ -26,10 +26,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.llm.bits import bit_table, may_contain
+from basketflow.llm.bits import among
 from basketflow.llm.staging import staged
 from basketflow.llm.words import scan_words
 
@@ -232,11 +232,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     shares = max(64, -(-size // SHARE_BYTES))
 
     hits = _repeated(texts.select("digest", "text"), window, block, shares, extend=False)
-    inside = _among(texts, hits)
+    inside = among(F.col("digest"), hits)
     around = texts.where(inside).join(hits, "digest").select("digest", "text", "places")
     repeats = _repeated(around, window, block, shares, extend=True)
 
-    inside = _among(texts, repeats)
+    inside = among(F.col("digest"), repeats)
     none = F.lit(None).cast("binary")
     marked = (texts.where(inside).join(repeats, "digest", "left").select("id", "text", "places")
               .unionByName(texts.where(~inside).select("id", "text", none.alias("places"))))
@@ -244,15 +244,3 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     return marked.select("id", "text", "places").mapInArrow(
         partial(_kept_words, window=window), f"id {kind}, n_words long, n_removed long, kept_text string"
     ).withColumnRenamed("id", id_col)
-
-
-def _among(texts: DataFrame, found: DataFrame) -> Column:
-    """Whether a text can be among ``found``; only those need to be moved to join it."""
-    key = F.xxhash64("digest")
-    table = texts.sparkSession.sparkContext.broadcast(bit_table(found.select(key.alias("key")), "key"))
-
-    @F.arrow_udf("boolean")
-    def among(keys: pa.Array) -> pa.Array:
-        return pa.array(may_contain(table.value, keys.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)))
-
-    return among(key)
