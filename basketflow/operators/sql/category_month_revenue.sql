@@ -1,4 +1,3 @@
--- uses: master_orders
 -- Delivered revenue and distinct orders per category and purchase month.
 SELECT product_category_name_english,
        CAST(year(order_purchase_timestamp) AS INTEGER) AS year,

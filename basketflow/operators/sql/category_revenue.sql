@@ -1,4 +1,3 @@
--- uses: master_orders
 -- Revenue, distinct orders and mean review per English category.
 SELECT product_category_name_english,
        CAST(round(sum(price + freight_value), 2) AS DOUBLE) AS total_revenue,

@@ -1,4 +1,3 @@
--- uses: master_orders
 -- Delivered orders and revenue per state and normalised city name.
 WITH k AS (
     SELECT customer_state, customer_city, order_id, price, freight_value,

@@ -1,4 +1,3 @@
--- uses: master_orders
 -- Mean review and distinct orders per delivery-time bucket, delivered orders with known days.
 WITH b AS (
     SELECT CASE WHEN delivery_days <= 7 THEN '01 — 1 to 7 days'

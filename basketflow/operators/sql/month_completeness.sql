@@ -1,4 +1,3 @@
--- uses: master_orders
 -- Orders and revenue of October 2018, all statuses; no row when empty.
 SELECT count(DISTINCT order_id) AS total_orders,
        CAST(round(sum(price + freight_value), 2) AS DOUBLE) AS total_revenue,

@@ -1,4 +1,3 @@
--- uses: master_orders
 -- Delivered revenue per month before September 2018, with growth over the preceding month row.
 WITH g AS (
     SELECT CAST(year(order_purchase_timestamp) AS INTEGER) AS year,

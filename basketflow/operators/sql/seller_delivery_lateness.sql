@@ -1,4 +1,3 @@
--- uses: master_orders
 -- Late share of delivered orders per seller state and purchase month.
 WITH g AS (
     SELECT seller_state,

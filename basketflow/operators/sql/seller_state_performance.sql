@@ -1,4 +1,3 @@
--- uses: master_orders
 -- Orders, revenue, mean review and mean delivery days per seller state.
 SELECT seller_state,
        count(DISTINCT order_id) AS total_orders,

@@ -1,4 +1,3 @@
--- uses: master_orders
 -- Delivery-time mix of RJ and RS, all statuses; unknown days fall in the last bucket.
 WITH b AS (
     SELECT CASE WHEN delivery_days <= 7 THEN '01 — 1 to 7 days'

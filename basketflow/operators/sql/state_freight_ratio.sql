@@ -1,4 +1,3 @@
--- uses: master_orders
 -- Mean freight, mean order price and their ratio for RJ and RS.
 WITH g AS (
     SELECT customer_state,

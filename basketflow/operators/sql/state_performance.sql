@@ -1,4 +1,3 @@
--- uses: master_orders
 -- Top ten customer states by delivered revenue, with mean delivery days to 4 places.
 SELECT customer_state,
        CASE WHEN count(delivery_days) > 0 THEN CAST(sign(sum(delivery_days)) * ((20000 * abs(sum(delivery_days)) + count(delivery_days)) // (2 * count(delivery_days))) AS DOUBLE) / 10000 END AS avg_delivery_days,

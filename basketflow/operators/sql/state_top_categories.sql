@@ -1,4 +1,3 @@
--- uses: master_orders
 -- Per state (RJ, RS), the ten categories with most fact rows; NULL category competes.
 WITH g AS (
     SELECT customer_state, product_category_name_english, count(*) AS total_orders,

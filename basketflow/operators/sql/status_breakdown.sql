@@ -1,4 +1,3 @@
--- uses: master_orders
 -- Share of fact rows per order status.
 WITH g AS (SELECT order_status, count(*) AS n FROM master_orders GROUP BY order_status),
      t AS (SELECT sum(n) AS total FROM g)

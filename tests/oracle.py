@@ -14,11 +14,14 @@ TABLES = ("shop_orders", "order_items", "order_payments", "order_reviews", "cust
           "sellers", "category_translation", "geolocation")
 
 
-def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(folder: str, sql: str, given: dict[str, str] | None = None) -> tuple[list[str], list[tuple]]:
+    """Runs ``sql`` over the tables in ``folder`` and the ``given`` Parquet folders."""
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name, path in (given or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -42,8 +45,15 @@ def normalized(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in rows)
 
 
-def assert_same_rows(spark_df, folder: str, sql: str) -> None:
-    cols, expected = duckdb_rows(folder, sql)
+def assert_same_rows(spark_df, folder: str, sql: str, given: dict[str, str] | None = None) -> None:
+    assert_rows(spark_df, *duckdb_rows(folder, sql, given))
+
+
+def assert_same_frames(spark_df, expected_df) -> None:
+    assert_rows(spark_df, expected_df.columns, [tuple(r) for r in expected_df.collect()])
+
+
+def assert_rows(spark_df, cols: list[str], expected: list[tuple]) -> None:
     got = [tuple(r) for r in spark_df.collect()]
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
     a, b = normalized(got), normalized(expected)

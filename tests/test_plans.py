@@ -46,22 +46,33 @@ def test_scan_reads_only_needed_columns(stored_fact):
     assert "ReadSchema: struct<payment_type:string,payment_value:decimal(22,2)>" in text
 
 
-def test_fact_build_shares_order_partitioning(spark, sf0001):
+@pytest.fixture
+def large_table_plans(spark):
+    """Plans as for tables that are too large to be sent to every task."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        plan = plan_of(fact.master_orders(read_fact_inputs(spark, sf0001)))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # Item lines and payment lines are each rolled up and shuffled once; the
-    # branch for orders without reviews reuses those exchanges.
-    assert plan.count("partial_max(product_id") == 1, plan
-    assert plan.count("partial_sum(payment_value") == 1, plan
-    assert "ReusedExchange" in plan
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def scanned(plan: str) -> list[str]:
+    return sorted(re.findall(r"Location: InMemoryFileIndex[^\n]*?/(\w+)\.parquet", plan))
+
+
+def test_fact_build_reads_every_table_once(spark, sf0001, large_table_plans):
+    plan = plan_of(fact.master_orders(read_fact_inputs(spark, sf0001)))
+    assert plan.count("FileScan parquet") == 8, plan
     assert "BatchEvalPython" not in plan
 
 
+def test_reports_read_only_tables_they_need(spark, sf0001, large_table_plans):
+    from basketflow.plans import jobs
+
+    assert scanned(plan_of(jobs.payment_breakdown(spark, sf0001))) == ["order_payments", "order_reviews", "shop_orders"]
+    assert scanned(plan_of(jobs.delivery_baseline(spark, sf0001))) == ["order_reviews", "shop_orders"]
+
+
 def test_repeat_purchase_window_sees_only_per_day_rows(spark, sf0001):
     from basketflow.plans import jobs
 

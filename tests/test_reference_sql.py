@@ -1,19 +1,22 @@
-"""Each query agrees with its independently written reference SQL (DuckDB)."""
+"""Each query agrees with its independently written reference SQL (DuckDB).
+
+Reports on the fact table are stated over the stored fact table, which has tests of its own.
+"""
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
+from basketflow.operators import fact
 from basketflow.operators.sql import reference_sql
 from basketflow.plans import jobs
+from basketflow.sources.tables import read_fact_inputs
 from tests.oracle import assert_same_rows
 
 # Query name and the reference SQL that states its result.
 CHECKED: tuple[tuple[str, str], ...] = (
-    ("master_view", "master_view"),
-    ("master_orders", "master_orders"),
-    ("fill_unknown_seller", "master_orders"),
-    ("master_orders_one_per_order", "master_orders_one_per_order"),
     ("items_rollup", "items_rollup"),
     ("payments_rollup", "payments_rollup"),
     ("delivery_days", "delivery_days"),
@@ -62,13 +65,29 @@ CHECKED: tuple[tuple[str, str], ...] = (
 )
 
 
+@pytest.fixture(scope="module")
+def facts(spark):
+    """Both fact tables of a folder as Parquet folders, built once each."""
+    made: dict[str, dict[str, str]] = {}
+
+    def of(folder: str) -> dict[str, str]:
+        if folder not in made:
+            made[folder] = {}
+            for build in (fact.master_orders, fact.master_orders_one_per_order):
+                path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/fact"
+                build(read_fact_inputs(spark, folder)).write.parquet(path)
+                made[folder][build.__name__] = path
+        return made[folder]
+    return of
+
+
 @pytest.mark.parametrize("name,sql_name", CHECKED, ids=[c[0] for c in CHECKED])
-def test_matches_reference_sql(spark, sf001, name, sql_name):
+def test_matches_reference_sql(spark, sf001, facts, name, sql_name):
     df = getattr(jobs, name)(spark, sf001)
-    assert_same_rows(df, sf001, reference_sql(sql_name))
+    assert_same_rows(df, sf001, reference_sql(sql_name), facts(sf001))
 
 
 @pytest.mark.parametrize("name,sql_name", CHECKED, ids=[c[0] for c in CHECKED])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, sql_name):
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, facts, name, sql_name):
     df = getattr(jobs, name)(spark, odd_dir)
-    assert_same_rows(df, odd_dir, reference_sql(sql_name))
+    assert_same_rows(df, odd_dir, reference_sql(sql_name), facts(odd_dir))

@@ -10,9 +10,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from basketflow.sources import catalog
+from basketflow.sources import catalog, jdbc
 from basketflow.sources.csv_ingest import ingest_csv, ingest_csv_table
 from basketflow.sources.jdbc import range_predicates, read_jdbc, write_jdbc
+from basketflow.streaming import file_ingest
 
 # Made-up rows for the tests: quoted commas, doubled quotes, a CR LF inside a
 # field, padding, a leading-zero id, columns out of declared order, one extra
@@ -103,3 +104,25 @@ def test_range_predicates_cover_everything():
     preds = range_predicates("k", 0, 100, 4)
     assert preds[0].endswith("IS NULL") and len(preds) == 4
     assert range_predicates("k", 5, 5, 4) == ["1 = 1"]
+
+
+def test_names_are_quoted_as_the_database_does():
+    quote = jdbc.quote_of("jdbc:mysql://db/shop")
+    assert jdbc.selection("orders", ["order_id", "price"], "price > 1", quote) == (
+        "(SELECT `order_id`, `price` FROM orders WHERE price > 1) src")
+    assert jdbc.range_predicates("n", 0, 10, 2, quote) == ["`n` < 5.0 OR `n` IS NULL", "`n` >= 5.0"]
+    assert jdbc.quote_of("jdbc:postgresql://db/shop") == '"'
+
+
+def test_streamed_files_match_columns_by_header(spark, tmp_path):
+    # Made-up exports: columns in two orders, and one line with a score that is no number.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text(
+        "order_id,review_id,review_score\no1,r1,5\no2,r2,many\n", encoding="utf-8")
+    (tmp_path / "in" / "b.csv").write_text("review_score,review_id,order_id\n4,r3,o3\n", encoding="utf-8")
+    table, bad = str(tmp_path / "table"), str(tmp_path / "bad")
+    file_ingest.start_file_ingest(spark, "order_reviews", str(tmp_path / "in"), table, bad,
+                                  str(tmp_path / "checkpoint")).awaitTermination()
+    rows = spark.read.parquet(table).select("order_id", "review_id", "review_score").collect()
+    assert sorted(map(tuple, rows)) == [("o1", "r1", 5), ("o3", "r3", 4)]
+    assert [r["raw_line"] for r in spark.read.parquet(bad).collect()] == ["o2,r2,many"]
