@@ -38,6 +38,7 @@ from basketflow.functions.measures import (
     revenue_sum,
     rounded_ratio,
 )
+from basketflow.schema import MONEY_SUM
 
 DEFAULT_STATES: tuple[str, ...] = ("RJ", "RS")
 
@@ -410,3 +411,22 @@ def payment_installment_mix(order_payments: DataFrame) -> DataFrame:
                      rounded_ratio("c", F.col("n") * 100).alias("avg_value"),
                      rounded_ratio(F.col("c") * 100, type_total).alias("pct_of_type_value"))
             .orderBy(F.asc_nulls_first("payment_type"), F.asc_nulls_first("payment_installments")))
+
+
+def payment_reconciliation(orders: DataFrame, order_items: DataFrame, order_payments: DataFrame) -> DataFrame:
+    """Orders whose payments differ from what their items and freight cost.
+
+    An order that only one of the tables knows counts too. The three tables are
+    put together and summed up by order, so that there is one shuffle and no join.
+    """
+    none, zero = F.lit(None).cast("string"), F.lit(0).cast("decimal(12,2)")
+    billed = F.coalesce("price", zero) + F.coalesce("freight_value", zero)
+    lines = [orders.select("order_id", "order_status", F.lit(0), F.lit(0), zero, zero),
+             order_items.select("order_id", none, F.lit(1), F.lit(0), billed, zero),
+             order_payments.select("order_id", none, F.lit(0), F.lit(1), zero, F.coalesce("payment_value", zero))]
+    names = ("order_id", "order_status", "item_lines", "payments", "billed", "paid")
+    together = lines[0].union(lines[1]).union(lines[2]).toDF(*names)
+    sums = together.groupBy("order_id").agg(
+        F.max("order_status").alias("order_status"), *[F.sum(c).alias(c) for c in ("item_lines", "payments")],
+        *[F.sum(c).cast(MONEY_SUM).alias(c) for c in ("billed", "paid")])
+    return sums.where("billed <> paid").withColumn("difference", (F.col("paid") - F.col("billed")).cast(MONEY_SUM))

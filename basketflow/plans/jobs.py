@@ -284,3 +284,8 @@ def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_installment_mix(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.payment_installment_mix(read_table(spark, folder, "order_payments"))
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.payment_reconciliation(
+        _orders(spark, folder), read_table(spark, folder, "order_items"), read_table(spark, folder, "order_payments"))

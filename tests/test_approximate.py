@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketflow.operators import fact, metrics, rfm
+from basketflow.operators.quantiles import approx_quantiles
 from basketflow.plans import jobs
 from basketflow.sources.tables import read_fact_inputs
 
@@ -96,3 +97,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert a == b
+
+
+@pytest.mark.parametrize("column", ["recency", "monetary_cents"])
+def test_approximate_edges_lie_near_the_exact_ones(spark, sf0001, sf001, odd_dir, column):
+    for folder in (sf0001, sf001, odd_dir):
+        values = rfm.rfm_values(rfm.rfm_order_values(fact.master_orders(read_fact_inputs(spark, folder))))
+        exact = np.sort([r[0] for r in values.select(column).collect()])
+        for p, edge in approx_quantiles(values, column):
+            if 0 < p < 1:
+                low, high = (np.interp((p + off) * (len(exact) - 1), np.arange(len(exact)), exact) for off in (-0.001, 0.001))
+                assert low <= edge <= high, (folder, p, edge)

@@ -62,6 +62,7 @@ CHECKED: tuple[tuple[str, str], ...] = (
     ("customer_city_revenue", "customer_city_revenue"),
     ("repeat_purchase_interval", "repeat_purchase_interval"),
     ("payment_installment_mix", "payment_installment_mix"),
+    ("payment_reconciliation", "payment_reconciliation"),
 )
 
 

@@ -8,6 +8,7 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketflow.sources import catalog, jdbc
@@ -126,3 +127,11 @@ def test_streamed_files_match_columns_by_header(spark, tmp_path):
     rows = spark.read.parquet(table).select("order_id", "review_id", "review_score").collect()
     assert sorted(map(tuple, rows)) == [("o1", "r1", 5), ("o3", "r3", 4)]
     assert [r["raw_line"] for r in spark.read.parquet(bad).collect()] == ["o2,r2,many"]
+
+
+def test_failed_write_leaves_the_stored_table(spark):
+    catalog.overwrite_table(spark.range(3), "kept", "failing")
+    with pytest.raises(Exception, match="made to fail"):
+        catalog.overwrite_table(spark.range(5).select(F.raise_error(F.lit("made to fail")).alias("id")), "kept", "failing")
+    assert spark.table("failing.kept").count() == 3
+    assert catalog.overwrite_table(spark.range(5), "kept", "failing").count() == 5
