@@ -1,73 +1,45 @@
 """Running monthly order count and item revenue of delivered orders, from
 order and item streams where items may arrive before or long after their order.
 
-Both streams are unioned into one stream of order events, so a single
-checkpoint covers both sources. State is kept per order (its month, whether it
-is delivered, its item value so far and what it has already contributed) with
-``applyInPandasWithState``; each micro-batch emits only the change each order
-makes to its month's totals. No row is ever dropped for lateness: an item
-that comes a year after its order still finds the order's state. The tiny
-month-totals table is rewritten per batch as a new version keyed by batch id,
-so replaying a batch after a restart gives the same totals.
+Delivered orders are joined with their items as both arrive. Spark keeps both
+sides in its state store without a watermark, so no row is ever dropped for
+lateness. Each micro-batch brings only what is new: orders that count for the
+first time and items that just met their order. Their sums are added to the
+month totals, a table with one row per month, which is written as a new version
+under the batch id; replaying a batch after a restart gives the same totals.
+
+An order counts once, from the first row that says it is delivered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-STATE_SCHEMA = "has_order boolean, delivered boolean, year int, month int, item_cents long, counted_cents long, counted boolean"
-DELTA_SCHEMA = "year int, month int, d_orders long, d_cents long"
-
-
-def order_events(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """One stream of order rows and item rows with a common shape."""
-    ts = F.col("order_purchase_timestamp")
-    o = orders.select("order_id", F.lit(True).alias("is_order"), "order_status",
-                      F.year(ts).alias("year"), F.month(ts).alias("month"),
-                      F.lit(None).cast("long").alias("item_cents"))
-    value = F.col("price") + F.coalesce(F.col("freight_value"), F.lit(0))
-    i = items.select("order_id", F.lit(False).alias("is_order"), F.lit(None).cast("string").alias("order_status"),
-                     F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("month"),
-                     (value * 100).cast("long").alias("item_cents"))
-    return o.unionByName(i)
-
-
-def _month_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Change in (orders, cents) this order makes to its month's totals."""
-    if state.exists:
-        has_order, delivered, year, month, cents, counted_cents, counted = state.get
-    else:
-        has_order, delivered, year, month, cents, counted_cents, counted = False, False, None, None, 0, 0, False
-    for pdf in batches:
-        orders = pdf[pdf["is_order"]]
-        if len(orders):
-            last = orders.iloc[-1]
-            has_order = True
-            delivered = last["order_status"] == "delivered"
-            year, month = int(last["year"]), int(last["month"])
-        cents += int(pdf.loc[~pdf["is_order"], "item_cents"].sum())
-    rows = []
-    if counted:
-        rows.append((year, month, -1, -counted_cents))
-    now_counted = bool(has_order and delivered)
-    if now_counted:
-        rows.append((year, month, 1, cents))
-    state.update((has_order, delivered, year, month, cents, cents if now_counted else 0, now_counted))
-    yield pd.DataFrame(rows, columns=["year", "month", "d_orders", "d_cents"]).astype(
-        {"d_orders": "int64", "d_cents": "int64"})
-
-
-def month_deltas(events: DataFrame) -> DataFrame:
-    return (events.groupBy("order_id").applyInPandasWithState(
-        _month_deltas, outputStructType=DELTA_SCHEMA, stateStructType=STATE_SCHEMA,
-        outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout))
+
+from basketflow.functions.measures import is_delivered
+
+REVENUE = "decimal(22,2)"
+
+
+def month_changes(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """What each new delivered order and each of its items adds to its month."""
+    purchase = F.col("order_purchase_timestamp")
+    delivered = (orders.where(is_delivered())
+                 .select("order_id", F.year(purchase).alias("year"), F.month(purchase).alias("month"))
+                 .dropDuplicates(["order_id"]))
+    value = F.col("price") + F.coalesce("freight_value", F.lit(0))
+    sold = delivered.join(items.select("order_id", value.cast(REVENUE).alias("total_revenue")), "order_id")
+    counted = delivered.select("year", "month", F.lit(1).cast("long").alias("total_orders"),
+                               F.lit(0).cast(REVENUE).alias("total_revenue"))
+    return counted.unionByName(sold.select("year", "month", F.lit(0).cast("long").alias("total_orders"), "total_revenue"))
+
+
+def _summed(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("year", "month").agg(
+        F.sum("total_orders").alias("total_orders"),
+        F.coalesce(F.sum("total_revenue"), F.lit(0)).cast(REVENUE).alias("total_revenue"))
 
 
 def latest_totals(spark: SparkSession, totals_path: str, before: int | None = None) -> DataFrame | None:
@@ -85,15 +57,11 @@ def latest_totals(spark: SparkSession, totals_path: str, before: int | None = No
 
 
 def _apply_batch(totals_path: str):
-    def apply(deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        change = deltas.groupBy("year", "month").agg(
-            F.sum("d_orders").alias("total_orders"), F.sum("d_cents").alias("total_cents"))
-        previous = latest_totals(spark, totals_path, before=batch_id)
-        merged = change if previous is None else previous.unionByName(change)
-        totals = (merged.groupBy("year", "month")
-                  .agg(F.sum("total_orders").alias("total_orders"), F.sum("total_cents").alias("total_cents"))
-                  .where(F.col("total_orders") != 0))
+    def apply(changes: DataFrame, batch_id: int) -> None:
+        totals = _summed(changes)
+        previous = latest_totals(changes.sparkSession, totals_path, before=batch_id)
+        if previous is not None:
+            totals = _summed(totals.unionByName(previous))
         totals.coalesce(1).write.mode("overwrite").parquet(f"{totals_path}/batch_id={batch_id}")
     return apply
 
@@ -101,10 +69,10 @@ def _apply_batch(totals_path: str):
 def start_monthly_revenue_stream(orders: DataFrame, items: DataFrame, totals_path: str,
                                  checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the stream; month totals versions go to ``totals_path``."""
-    writer = (month_deltas(order_events(orders, items)).writeStream
+    writer = (month_changes(orders, items).writeStream
               .foreachBatch(_apply_batch(totals_path))
               .option("checkpointLocation", checkpoint)
-              .outputMode("update"))
+              .outputMode("append"))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -114,9 +82,5 @@ def monthly_totals(spark: SparkSession, totals_path: str) -> DataFrame:
     """Current month totals: year, month, delivered orders and their item revenue."""
     latest = latest_totals(spark, totals_path)
     if latest is None:
-        return spark.createDataFrame([], "year int, month int, total_orders bigint, total_revenue decimal(22,2)")
-    return (latest.select(F.col("year").cast("int"), F.col("month").cast("int"),
-                          F.col("total_orders").cast("long").alias("total_orders"),
-                          (F.col("total_cents").cast("decimal(24,0)") / 100).cast("decimal(22,2)")
-                          .alias("total_revenue"))
-            .orderBy("year", "month"))
+        return spark.createDataFrame([], f"year int, month int, total_orders bigint, total_revenue {REVENUE}")
+    return latest.select("year", "month", "total_orders", "total_revenue").orderBy("year", "month")
