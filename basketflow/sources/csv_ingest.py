@@ -7,8 +7,9 @@ field reads as NULL. A line with any field that fails its declared type, or
 with the wrong number of fields, is rejected whole into a quarantine table
 together with its file name; the other lines are stored.
 
-Files are parsed in multi-line mode (quoted line breaks), which Spark reads one
-task per file, so large exports should come as many files. Rows should be
+Line breaks inside quotes keep Spark from splitting a file over tasks. They are
+looked for only in files with columns that can hold free text (review comments, and
+any column that no raw table has); large exports of these should come as many files. Rows should be
 separated by LF: with CR LF row separators the parser rewrites a CR LF inside
 a quoted field as LF.
 """
@@ -26,9 +27,12 @@ from basketflow.sources.catalog import DEFAULT_NAMESPACE, overwrite_table
 CORRUPT = "_corrupt_record"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Columns whose values never span lines: ids, codes, names, numbers and times.
+ONE_LINE_COLUMNS = frozenset(f.name for schema in RAW_SCHEMAS.values() for f in schema.fields) - {
+    "review_comment_title", "review_comment_message"}
+
 CSV_OPTIONS: dict[str, str] = {
     "header": "true",
-    "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -56,9 +60,10 @@ def header_schema(header: list[str], declared: T.StructType) -> T.StructType:
 
 def read_csv_typed(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
     """Parse an export; rejected lines carry their raw text in ``_corrupt_record``."""
-    schema = header_schema(csv_header(spark, path), declared)
+    header = csv_header(spark, path)
+    schema, multiline = header_schema(header, declared), not ONE_LINE_COLUMNS.issuperset(header)
     return (spark.read.schema(schema)
-            .options(**CSV_OPTIONS, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT)
+            .options(**CSV_OPTIONS, multiLine=multiline, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT)
             .csv(path)
             .withColumn("source_file", F.col("_metadata.file_path")))
 
@@ -85,6 +90,8 @@ def ingest_csv_table(spark: SparkSession, table: str, path: str,
     Returns the stored table and the stored quarantine, read back.
     """
     schema = declared or RAW_SCHEMAS[table]
+    # Spark tells rejected lines only where it parses all columns, so both
+    # writes read one parsed copy.
     parsed = read_csv_typed(spark, path, schema).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good, bad = split_rejected(parsed, schema, table)

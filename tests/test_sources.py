@@ -11,8 +11,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from basketflow.schema import RAW_SCHEMAS
 from basketflow.sources import catalog, jdbc
-from basketflow.sources.csv_ingest import ingest_csv, ingest_csv_table
+from basketflow.sources.csv_ingest import ingest_csv, ingest_csv_table, read_csv_typed
 from basketflow.sources.jdbc import range_predicates, read_jdbc, write_jdbc
 from basketflow.streaming import file_ingest
 
@@ -57,6 +58,22 @@ def test_csv_ingest_keeps_text_and_quarantines_bad_lines(spark):
     assert [tuple(r) for r in report] == [("shop_orders", 3, 1)]
 
 
+def test_large_export_without_free_text_is_read_by_several_tasks(spark):
+    rows = 20_000
+    path = _write("customer_id,customer_zip_code_prefix\n" + "".join(f"c{i},{i}\n" for i in range(rows)) + "c,no number\n")
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        parsed = read_csv_typed(spark, path, RAW_SCHEMAS["customers"])
+        assert parsed.rdd.getNumPartitions() > 2
+        stored, rejected = ingest_csv_table(spark, "customers", path, namespace="split_test")
+        assert stored.agg(F.count("*"), F.count_distinct("customer_id"), F.max("customer_zip_code_prefix")).first()[:] == (
+            rows, rows, rows - 1)
+        assert [r.raw_line for r in rejected.collect()] == ["c,no number"]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+
+
 def test_overwrite_replaces_even_with_another_schema(spark):
     a = spark.createDataFrame([(1, "x"), (1, "x")], "a int, b string")
     b = spark.createDataFrame([("only",)], "c string")
