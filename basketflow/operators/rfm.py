@@ -174,23 +174,23 @@ def _scored(values: DataFrame, key: str, approximate: bool, check_edges: bool) -
 
 
 def rfm_recency_score(values: DataFrame, key: str = "customer_id") -> DataFrame:
-    edges = quartile_edges(values)
-    _check_distinct("recency", edges["recency"])
-    if not edges["recency"]:
+    edges = exact_quantiles(values, "recency", QUARTILES)
+    _check_distinct("recency", edges)
+    if not edges:
         return values.select(key, "recency", F.lit(None).cast("int").alias("r_score")).limit(0)
-    return values.select(key, "recency", recency_score("recency", edges["recency"]).alias("r_score"))
+    return values.select(key, "recency", recency_score("recency", edges).alias("r_score"))
 
 
 def rfm_monetary_score(values: DataFrame, key: str = "customer_id") -> DataFrame:
-    edges = quartile_edges(values)
-    _check_distinct("monetary", edges["monetary"])
-    if not edges["monetary"]:
+    edges = exact_quantiles(values, "monetary_cents", QUARTILES)
+    _check_distinct("monetary", edges)
+    if not edges:
         return values.select(key, "monetary", F.lit(None).cast("int").alias("m_score")).limit(0)
-    return values.select(key, "monetary",
-                         monetary_score("monetary_cents", edges["monetary"]).alias("m_score"))
+    return values.select(key, "monetary", monetary_score("monetary_cents", edges).alias("m_score"))
 
 
 def rfm_frequency_score(values: DataFrame, key: str = "customer_id") -> DataFrame:
+    """``values`` may also come from :func:`customer_totals`, which starts no job."""
     return values.select(key, "frequency", frequency_score().alias("f_score"))
 
 

@@ -206,7 +206,7 @@ def rfm_monetary_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_frequency_score(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.rfm_frequency_score(_values(spark, folder, keep=False))
+    return rfm.rfm_frequency_score(rfm.customer_totals(_order_values(spark, folder)))
 
 
 def rfm_quartile_edges(spark: SparkSession, folder: str) -> DataFrame:
