@@ -136,13 +136,11 @@ def next_month_start(year: int, month: int) -> Column:
     return ts_literal(year + month // 12, month % 12 + 1)
 
 
-# Accented lower-case letters of the shop's city names and their plain forms,
-# position by position.
-ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ"
-PLAIN = "aaaaaeeeeiiiiooooouuuucn"
+def city_spelling(city: Column | str) -> Column:
+    """A city name in lower case, with white space tidied (no-break spaces too)."""
+    return F.trim(F.regexp_replace(F.lower(col(city)), "[ \u00a0]+", " "))
 
 
-def city_key(city: Column | str) -> Column:
-    """A city name with case, accents, no-break spaces and padding removed."""
-    text = F.translate(F.lower(F.regexp_replace(col(city), "\u00a0", " ")), ACCENTED, PLAIN)
-    return F.trim(F.regexp_replace(text, " +", " "))
+def any_accents(text: Column | str) -> Column:
+    """``text`` such that it equals, and groups with, its spellings in other accents or case."""
+    return F.collate(col(text), "UNICODE_CI_AI")

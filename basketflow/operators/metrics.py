@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.measures import (
+    any_accents,
     cents,
-    city_key,
+    city_spelling,
     delivery_bucket,
     distinct_orders,
     gap_bucket,
@@ -337,11 +338,13 @@ def customer_city_revenue(m: DataFrame) -> DataFrame:
     """Delivered orders and revenue per customer state and city, with city
     spellings that differ only in case, accents or padding counted together.
 
-    ``spellings`` is the number of distinct raw spellings merged into the city.
+    ``city`` is the first of its spellings in lower case, so one without accents
+    if there is any; ``spellings`` is the number of distinct raw spellings merged.
     """
     g = (_delivered(m).where(F.col("customer_city").isNotNull())
-         .groupBy("customer_state", city_key("customer_city").alias("city"))
-         .agg(distinct_orders().alias("delivered_orders"), revenue_sum().alias("rev"),
+         .withColumn("spelling", city_spelling("customer_city"))
+         .groupBy("customer_state", any_accents("spelling").alias("any_spelling"))
+         .agg(F.min("spelling").alias("city"), distinct_orders().alias("delivered_orders"), revenue_sum().alias("rev"),
               F.count_distinct("customer_city").alias("spellings")))
     return (g.select("customer_state", "city", "delivered_orders", money_double("rev").alias("total_revenue"),
                      "spellings")

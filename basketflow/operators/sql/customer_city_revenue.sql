@@ -1,13 +1,11 @@
--- Delivered orders and revenue per state and normalised city name.
+-- Delivered orders and revenue per state and city, whatever the case, accents or padding of its name.
 WITH k AS (
     SELECT customer_state, customer_city, order_id, price, freight_value,
-           trim(regexp_replace(translate(lower(replace(customer_city, chr(160), ' ')),
-                                         'áàâãäéèêëíìîïóòôõöúùûüçñ', 'aaaaaeeeeiiiiooooouuuucn'),
-                               ' +', ' ', 'g')) AS city
+           trim(regexp_replace(lower(replace(customer_city, chr(160), ' ')), ' +', ' ', 'g')) AS spelling
     FROM master_orders
     WHERE order_status = 'delivered' AND customer_city IS NOT NULL
 )
-SELECT customer_state, city, count(DISTINCT order_id) AS delivered_orders,
+SELECT customer_state, min(spelling) AS city, count(DISTINCT order_id) AS delivered_orders,
        CAST(round(sum(price + freight_value), 2) AS DOUBLE) AS total_revenue,
        count(DISTINCT customer_city) AS spellings
-FROM k GROUP BY customer_state, city
+FROM k GROUP BY customer_state, strip_accents(spelling)

@@ -8,7 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import numpy as np
 
 from basketflow.functions.measures import delivery_bucket, rounded_ratio
-from basketflow.operators import fact
+from basketflow.operators import fact, metrics
 
 
 def test_rounded_ratio_matches_decimal_half_away_from_zero(spark):
@@ -65,3 +65,13 @@ def test_rollups_pick_maxima_independently(spark):
                                   ("o1", None, Decimal("2.00"))],
                                  "order_id string, payment_type string, payment_value decimal(12,2)")
     assert tuple(fact.payments_rollup(pays).first()) == ("o1", Decimal("8.00"), "voucher")
+
+
+def test_city_spellings_merge_whatever_their_accents(spark):
+    # The last spelling of Lodz writes its accents as combining characters.
+    names = ["São Paulo", " SAO  PAULO", "são\u00a0paulo", "Łódź", "lodz", "Ło\u0301dz\u0301", "Česká", "Recife", None]
+    rows = [(f"o{i}", "delivered", "S", name, Decimal("1.50"), Decimal("0.50")) for i, name in enumerate(names)]
+    m = spark.createDataFrame(rows, "order_id string, order_status string, customer_state string, customer_city string,"
+                                    "price decimal(22,2), freight_value decimal(22,2)")
+    assert {r.city: r[2:] for r in metrics.customer_city_revenue(m).collect()} == {
+        "sao paulo": (3, 6.0, 3), "lodz": (3, 6.0, 3), "česká": (1, 2.0, 1), "recife": (1, 2.0, 1)}
