@@ -35,7 +35,7 @@ from basketflow.llm.words import scan_words
 
 WINDOW = 35
 # Words that one pack covers, and bytes of text whose hashes one share holds.
-PACK_WORDS = 1 << 21
+PACK_WORDS = 1 << 20
 SHARE_BYTES = 1 << 24
 
 _PACK = "pack long, share int, hashes binary, places binary, marks binary, texts array<binary>, bounds binary"
