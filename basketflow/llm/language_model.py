@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from basketflow.llm.mixing import word_count
 from basketflow.llm.words import scan_words
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 # Bytes of text in a pack, and as many packs as ranges of hashes.
 PACK_BYTES = 1 << 23

@@ -57,6 +57,13 @@ def test_language_model_scores(spark, order):
         assert (got[k]["mean_log_score"] is None) == (not w)
 
 
+def test_language_model_scores_know_word_order_beyond_pairs(spark):
+    # All pairs of the last two texts are equally frequent elsewhere, but only "p x y" is.
+    docs = documents(spark, ["p x y", "q x z", "p x y", "p x z"])
+    got = {r["doc_id"]: r["log_score"] for r in score_documents(docs).collect()}
+    assert got[2] > got[3] + 0.1
+
+
 def test_source_mix_meets_its_targets(spark):
     texts = [" ".join(["word"] * (1 + i % 5)) for i in range(6000)]
     docs = documents(spark, texts, target="clash", size=3)
