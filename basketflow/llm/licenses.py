@@ -1,9 +1,16 @@
 """Licences of files: from notices in their text, or from the nearest licence file above.
 
-Lines of every file are compared with known notices by the cosine of sparse
-TF-IDF vectors. The weights come from all files: a word that few of them hold
-counts more. Only a line that has one of a notice's heaviest words can be alike
-enough, so most lines are passed over without making a vector.
+A notice is compared with every passage of a file that has as many words, across
+line breaks, by the cosine of sparse TF-IDF vectors. The weights come from all
+files: a word that few of them hold counts more.
+
+1. The number of files that hold it is counted for every word.
+2. Tasks know the weights of the notices' words and of all common words. Most
+   files lack too much of every notice and are passed over. In the others, a
+   rare word weighs what it weighs at least, which settles all passages but
+   those where its true weight matters.
+3. Files with such passages are joined with the counts of their rare words and
+   compared again.
 
 A file without a notice inherits from the nearest folder above that has a
 licence file, which is found by joining folders, not files.
@@ -23,22 +30,24 @@ from pyspark.sql import functions as F
 from basketflow.llm.staging import staged
 from basketflow.llm.words import ALPHANUMERIC, Words, scan_words
 
-# Usual wordings of licence notices, by SPDX identifier.
+# Usual wordings of licence notices: SPDX identifier, text, and the words that a passage can't do without.
 NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0", "apache 2"),
+    ("MIT", "Released under the MIT License", "mit"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ""),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3", "gnu general 3"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2", "gnu general 2"),
+    ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla 2"),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license", "bsd"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0", "cc by 4"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0", "cc by sa 4"),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0", "cc by nc 4"),
 )
 
-# Least cosine of a line and a notice.
+# Least cosine of a passage and a notice.
 SIMILARITY = 0.8
+# Words in at least one file of so many are common.
+COMMON = 100
 # Names of files that speak for their folder.
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying)([^a-z].*)?$"
 
@@ -47,94 +56,185 @@ def _scan(texts: pa.Array) -> Iterator[Words]:
     return scan_words(texts, ALPHANUMERIC, lower=True)
 
 
+def _hashes(text: str) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *(found.hashes for found in _scan(pa.array([text])))])
+
+
+def _find(values: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Each hash's place in the sorted ``values``, or -1."""
+    if not len(values):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(values, hashes), len(values) - 1)
+    return np.where(values[at] == hashes, at, -1)
+
+
+def _count_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of some files at a time, with the number of these files that hold them."""
+    for batch in batches:
+        for found in _scan(batch["text"]):
+            order = np.argsort(found.hashes, kind="stable")
+            word, text = found.hashes[order], found.text_of()[order]
+            first = np.ones(len(word), dtype=bool)
+            first[1:] = (word[1:] != word[:-1]) | (text[1:] != text[:-1])
+            values, files = np.unique(word[first], return_counts=True)
+            yield pa.record_batch({"word": pa.array(values.view(np.int64)), "files": pa.array(files, pa.int64())})
+
+
 @dataclass(frozen=True)
 class Notices:
-    """Known notices as counts of the words that any of them has."""
+    """Known notices as unit vectors over the words that any of them has, and the weights of words.
+
+    ``words`` are the notices' and all common words, sorted, with their
+    ``weights``; any other word is in fewer than one of ``COMMON`` files.
+    """
 
     names: tuple[str, ...]
+    lengths: np.ndarray
+    needed: tuple[np.ndarray, ...]
     vocabulary: np.ndarray
-    counts: np.ndarray
+    vectors: np.ndarray
+    words: np.ndarray
+    weights: np.ndarray
+    n_files: int
 
     @classmethod
-    def of(cls, notices: tuple[tuple[str, str], ...]) -> Notices:
-        (found,) = _scan(pa.array([text for _, text in notices]))
-        vocabulary, which = np.unique(found.hashes, return_inverse=True)
-        counts = np.zeros((len(notices), len(vocabulary)))
-        np.add.at(counts, (found.text_of(), which), 1)
-        return cls(tuple(name for name, _ in notices), vocabulary, counts)
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Each word's place in the vocabulary, or -1."""
-        at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
-        return np.where(self.vocabulary[at] == hashes, at, -1)
-
-
-def _document_counts(batches: Iterator[pa.RecordBatch], notices: Notices) -> Iterator[pa.RecordBatch]:
-    """Number of files, and of those that hold each word of the vocabulary."""
-    n = len(notices.vocabulary)
-    total = np.zeros(n + 1, dtype=np.int64)
-    for batch in batches:
-        for found in _scan(batch["text"]):
-            word = notices.find(found.hashes)
-            known = word >= 0
-            total[:n] += np.bincount(np.unique(found.text_of()[known] * n + word[known]) % n, minlength=n)
-            total[n] += len(found.counts)
-    yield pa.record_batch({"word": pa.array(np.arange(n + 1, dtype=np.int32)), "files": pa.array(total)})
-
-
-def word_weights(files: DataFrame, notices: Notices, text_col: str = "text") -> np.ndarray:
-    """Inverse document frequency of each vocabulary word over all files; last, that of an unseen word."""
-    texts = files.select(F.col(text_col).cast("string").alias("text"))
-    rows = (texts.mapInArrow(partial(_document_counts, notices=notices), "word int, files long")
-            .groupBy("word").agg(F.sum("files")).collect())
-    found = np.zeros(len(notices.vocabulary) + 1)
-    for word, n in rows:
-        found[word] = n
-    return np.log((1 + found[-1]) / (1 + np.append(found[:-1], 0))) + 1
-
-
-def _best_lines(found: Words, notices: Notices, weights: np.ndarray, least: float) -> list[tuple[int, float, int]]:
-    """Per text with a known notice: the text, the best cosine and the notice."""
-    vectors = notices.counts * weights[:-1]
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    # The fewest heavy words of each notice without which a line can't be alike enough.
-    order = np.argsort(-vectors, axis=1)
-    heavy = np.cumsum(np.take_along_axis(vectors, order, 1) ** 2, axis=1) <= 1 - least ** 2
-    needed = np.zeros(len(notices.vocabulary), dtype=bool)
-    for row, n in zip(order, heavy.sum(axis=1) + 1):
-        needed[row[:n]] = True
-
-    word = notices.find(found.hashes)
-    marks = np.flatnonzero((word >= 0) & needed[word])
-    ends = np.flatnonzero(found.data == 10)
-    best: dict[int, tuple[float, int]] = {}
-    text = np.searchsorted(found.bounds, marks, side="right") - 1
-    line = np.searchsorted(ends, found.starts[marks])
-    for i in np.unique(np.stack([text, line]), axis=1, return_index=True)[1]:
-        t = int(text[i])
-        start = max(found.edges[t], ends[line[i] - 1] if line[i] else 0)
-        stop = min(found.edges[t + 1], ends[line[i]] if line[i] < len(ends) else len(found.data))
-        first, last = np.searchsorted(found.starts, [start, stop])
-        own = word[first:last]
-        counts = np.bincount(own[own >= 0], minlength=len(notices.vocabulary)) * weights[:-1]
-        others = np.unique(found.hashes[first:last][own < 0], return_counts=True)[1] * weights[-1]
-        cosines = vectors @ counts / np.sqrt((counts ** 2).sum() + (others ** 2).sum())
-        top = int(np.argmax(cosines))
-        if cosines[top] >= least and cosines[top] > best.get(t, (0.0, 0))[0]:
-            best[t] = float(cosines[top]), top
-    return [(t, *found_) for t, found_ in sorted(best.items())]
-
-
-def _notice_of(batches: Iterator[pa.RecordBatch], notices: Notices, weights: np.ndarray,
-               least: float) -> Iterator[pa.RecordBatch]:
+    def weighted(cls, notices: tuple[tuple[str, str, str], ...], counts: DataFrame, n_files: int) -> Notices:
+        texts = [_hashes(text) for _, text, _ in notices]
+        vocabulary = np.unique(np.concatenate(texts))
+        kept = (F.col("files") * COMMON >= n_files) | F.col("word").isin(vocabulary.view(np.int64).tolist())
+        known = counts.where(kept).toPandas()
+        words = np.concatenate([known["word"].to_numpy(dtype=np.int64).view(np.uint64), vocabulary])
+        files = np.concatenate([known["files"].to_numpy(dtype=np.int64), np.zeros(len(vocabulary), np.int64)])
+        words, first = np.unique(words, return_index=True)
+        weights = word_weight(files[first], n_files)
+        vectors = np.stack([np.bincount(_find(vocabulary, t), minlength=len(vocabulary)) for t in texts])
+        vectors = vectors * weights[_find(words, vocabulary)]
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        return cls(tuple(name for name, _, _ in notices), np.array([len(t) for t in texts]),
+                   tuple(_find(vocabulary, _hashes(marks)) for _, _, marks in notices),
+                   vocabulary, vectors, words, weights, n_files)
+
+    def possible(self, found: Words, least: float) -> np.ndarray:
+        """Per text and notice: whether the text has enough of the notice's words."""
+        word = _find(self.vocabulary, found.hashes)
+        has = np.zeros((len(found.counts), len(self.vocabulary)), dtype=np.float32)
+        has[found.text_of()[word >= 0], word[word >= 0]] = 1
+        # A passage's cosine is at most the length of the notice's vector over the words they share.
+        enough = has @ (self.vectors ** 2).astype(np.float32).T >= least ** 2 - 1e-4
+        for k, needed in enumerate(self.needed):
+            enough[:, k] &= has[:, needed].all(axis=1)
+        return enough
+
+    def best(self, hashes: np.ndarray, among: np.ndarray, least: float,
+             rare: dict[int, int]) -> tuple[float, int, np.ndarray]:
+        """The best cosine of a text's passages and its notice, or 0 and -1.
+
+        Last come rare words without a count in ``rare`` whose true weight could
+        change that.
+        """
+        at = _find(self.words, hashes)
+        weight = np.where(at >= 0, self.weights[at], word_weight(self.n_files / COMMON, self.n_files))
+        unsure = at < 0
+        if rare:
+            values = np.array(sorted(rare), dtype=np.int64)
+            files = np.array([rare[v] for v in values.tolist()])
+            order = np.argsort(values.view(np.uint64))
+            given = _find(values.view(np.uint64)[order], hashes)
+            weight = np.where(unsure & (given >= 0), word_weight(files[order][given], self.n_files), weight)
+            unsure &= given < 0
+        word = _find(self.vocabulary, hashes)
+        cosines = {k: _window_cosines(hashes, weight, np.where(word >= 0, self.vectors[k][word], 0.0),
+                                      int(self.lengths[k]), [word == w for w in self.needed[k]]) for k in among.tolist()}
+        doubts = np.concatenate([[0], np.cumsum(unsure)])
+        top, notice, open_ = 0.0, -1, {}
+        for k, cosine in cosines.items():
+            size = len(hashes) - len(cosine) + 1
+            open_[k] = doubts[size:] > doubts[:-size]
+            sure = np.where(open_[k], 0.0, cosine).max()
+            # Of equally good notices, the longest says most.
+            if sure >= least and (round(sure, 9), self.lengths[k]) > (round(top, 9), self.lengths[notice] if notice >= 0 else 0):
+                top, notice = float(sure), k
+        wanted = np.zeros(len(hashes) + 1, dtype=np.int64)
+        for k, cosine in cosines.items():
+            start = np.flatnonzero(open_[k] & (cosine >= max(top, least)))
+            np.add.at(wanted, start, 1)
+            np.add.at(wanted, start + len(hashes) - len(cosine) + 1, -1)
+        return top, notice, np.unique(hashes[(np.cumsum(wanted)[:-1] > 0) & unsure])
+
+
+def word_weight(files: np.ndarray | float, n_files: int) -> np.ndarray:
+    """Inverse document frequency of words that so many of all files hold."""
+    return np.log((1 + n_files) / (1 + files)) + 1
+
+
+def _window_cosines(hashes: np.ndarray, weight: np.ndarray, notice: np.ndarray, size: int,
+                    needed: list[np.ndarray]) -> np.ndarray:
+    """Cosine of a notice and each passage of ``size`` words; 0 where one of the needed words is missing.
+
+    ``notice`` holds the notice's value for each word of the text. A passage's
+    squared length follows from the one before by the word that goes and the
+    word that comes.
+    """
+    n = len(hashes)
+    size = min(size, n)
+    start = np.arange(n - size + 1)
+    which = np.unique(hashes, return_inverse=True)[1].astype(np.int64) * (n + 1)
+    places = np.sort(which + np.arange(n))
+
+    def occurrences(word: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return np.searchsorted(places, which[word] + last) - np.searchsorted(places, which[word] + first)
+
+    square = weight ** 2
+    begin = np.arange(size)
+    length = np.full(len(start), (square[:size] * occurrences(begin, 0 * begin, 0 * begin + size)).sum())
+    gone, come = start[:-1], start[:-1] + size
+    length[1:] += np.cumsum(square[come] * (2 * occurrences(come, gone + 1, come) + 1)
+                            - square[gone] * (2 * occurrences(gone, gone, come) - 1))
+    shared = np.concatenate([[0.0], np.cumsum(notice * weight)])
+    cosine = (shared[size:] - shared[:n - size + 1]) / np.sqrt(length)
+    for here in needed:
+        seen = np.concatenate([[0], np.cumsum(here)])
+        cosine[seen[size:] == seen[:n - size + 1]] = 0
+    return cosine
+
+
+def _notice_of(batches: Iterator[pa.RecordBatch], notices: Notices, least: float) -> Iterator[pa.RecordBatch]:
+    """Notice of each file; with its text and rare words where these have to be weighed first."""
     for batch in batches:
+        counts = batch["counts"].to_pylist() if "counts" in batch.schema.names else None
         for found in _scan(batch["text"]):
             n = len(found.counts)
-            names, cosines = [None] * n, [None] * n
-            for t, cosine, notice in _best_lines(found, notices, weights, least):
-                names[t], cosines[t] = notices.names[notice], cosine
-            yield pa.record_batch({"path": batch["path"].slice(found.row, n), "own_license": pa.array(names, pa.string()),
-                                   "similarity": pa.array(cosines, pa.float64())})
+            names, cosines, rare = [None] * n, [None] * n, [None] * n
+            possible = notices.possible(found, least)
+            for t in np.flatnonzero(possible.any(axis=1)).tolist():
+                given = {c["word"]: c["files"] for c in counts[found.row + t]} if counts else {}
+                cosine, notice, words = notices.best(found.hashes[found.bounds[t]:found.bounds[t + 1]],
+                                                     np.flatnonzero(possible[t]), least, given)
+                if notice >= 0:
+                    names[t], cosines[t] = notices.names[notice], cosine
+                if len(words) and not counts:
+                    rare[t] = words.view(np.int64).tolist()
+            rows = batch.slice(found.row, n)
+            kept = pa.array([None if r is None else i for i, r in enumerate(rare)], pa.int64())
+            yield pa.record_batch({
+                "path": rows["path"], "own_license": pa.array(names, pa.string()), "similarity": pa.array(cosines, pa.float64()),
+                "rare": pa.array(rare, pa.list_(pa.int64())),
+                "text": rows["text"].take(kept)})
+
+
+def _own_licenses(texts: DataFrame, notices: tuple[tuple[str, str, str], ...], least: float) -> DataFrame:
+    """The most alike notice of each file."""
+    counts = staged(texts.mapInArrow(_count_files, "word long, files long")
+                    .groupBy("word").agg(F.sum("files").alias("files")), "word-files")
+    compare = partial(_notice_of, notices=Notices.weighted(notices, counts, texts.count()), least=least)
+    columns = "path string, own_license string, similarity double, rare array<long>, text string"
+    found = staged(texts.mapInArrow(compare, columns).withColumn("row", F.monotonically_increasing_id()), "notices")
+    unsure = found.where("rare is not null")
+    weighed = (unsure.select("row", F.explode("rare").alias("word")).join(counts, "word")
+               .groupBy("row").agg(F.collect_list(F.struct("word", "files")).alias("counts")))
+    again = unsure.select("row", "path", "text").join(weighed, "row").select("path", "text", "counts")
+    result = ["path", "own_license", "similarity"]
+    return found.where("rare is null").select(result).union(again.mapInArrow(compare, columns).select(result))
 
 
 def _folder(path: Column) -> Column:
@@ -149,21 +249,18 @@ def _folders_above(folder: Column) -> Column:
     return F.transform(depths, lambda d: F.struct(d.alias("depth"), F.array_join(F.slice(names, 1, d), "/").alias("above")))
 
 
-def file_licenses(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, least: float = SIMILARITY,
+def file_licenses(files: DataFrame, notices: tuple[tuple[str, str, str], ...] = NOTICES, least: float = SIMILARITY,
                   path_col: str = "path", text_col: str = "text") -> DataFrame:
     """The licence that applies to each file.
 
     Returns one row per input row: ``path``, ``own_license`` (of the most alike
-    line, null without one), ``similarity``, ``license`` (the file's own or the
+    passage, null without one), ``similarity``, ``license`` (the file's own or the
     inherited one) and ``inherited_from``, the folder that it comes from. Where
     a folder has several licence files, the most alike one counts. Null and
     empty texts have no notice; a null path inherits nothing.
     """
-    known = Notices.of(notices)
     texts = files.select(F.col(path_col).alias("path"), F.col(text_col).cast("string").alias("text"))
-    weights = word_weights(texts, known)
-    found = staged(texts.mapInArrow(partial(_notice_of, notices=known, weights=weights, least=least),
-                                    "path string, own_license string, similarity double"), "notices")
+    found = staged(_own_licenses(texts, notices, least), "licenses")
     found = found.withColumn("folder", _folder(F.col("path")))
     speaking = F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENSE_FILE)
     given = (found.where(speaking & F.col("own_license").isNotNull())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -97,6 +98,23 @@ def test_licences_come_from_text_or_the_nearest_folder_above(spark):
         ("license_tool.py", "CC-BY-NC-4.0", "CC-BY-NC-4.0", None): 1, (None, "MIT", "MIT", None): 1})
 
 
+def test_licence_notices_beside_other_text(spark):
+    # Made-up project files. Common and rare words stand beside and within notices.
+    texts = ["Released under the MIT License in all of its parts and wherever else", "Released under the rarely MIT License",
+             "Released rarely MIT License", "rarely", "Licensed under the Other License, Version 2.0",
+             *[f"in all of its parts the {i} under" for i in range(400)]]
+    files = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "path string, text string")
+    got = {int(r["path"]): r for r in file_licenses(files).collect()}
+    assert len(got) == len(texts) and {k for k, r in got.items() if r["own_license"]} == {0, 2}
+    held = [set(re.findall(r"\w+", t.lower())) for t in texts]
+    weight = lambda word: math.log((1 + len(texts)) / (1 + sum(word in h for h in held))) + 1
+    length = lambda words: math.sqrt(sum(weight(w) ** 2 for w in words))
+    notice = {"released", "under", "the", "mit", "license"}
+    passage = {"released", "rarely", "mit", "license"}
+    assert got[0]["similarity"] == pytest.approx(1)
+    assert got[2]["similarity"] == pytest.approx(length(notice & passage) ** 2 / length(notice) / length(passage))
+
+
 def test_chat_texts_hold_each_conversation_once(spark):
     # Made-up chat turns: 2 is a snapshot of 1, 3 equals 1, 4 differs at its end, 5 is long.
     talk = [("user", "hello"), ("assistant", "hi"), ("user", None), ("assistant", "<|im_end|>")]
