@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -30,19 +31,68 @@ from pyspark.sql import functions as F
 from basketflow.llm.staging import staged
 from basketflow.llm.words import ALPHANUMERIC, Words, scan_words
 
-# Usual wordings of licence notices: SPDX identifier, text, and the words that a passage can't do without.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0", "apache 2"),
-    ("MIT", "Released under the MIT License", "mit"),
+# Names by which notices call a licence, by SPDX identifier.
+NAMES = {
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+    "MIT": ("MIT License",),
+    "ISC": ("ISC License",),
+    "BSD-2-Clause": ("BSD 2-Clause License",),
+    "BSD-3-Clause": ("BSD 3-Clause License", "BSD-style license"),
+    "GPL-2.0": ("GNU General Public License, version 2", "GNU GPL v2", "GPLv2"),
+    "GPL-3.0": ("GNU General Public License, version 3", "GNU GPL v3", "GPLv3"),
+    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "LGPLv2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "LGPLv3"),
+    "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPLv3"),
+    "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0"),
+    "CC0-1.0": ("CC0 1.0 Universal",),
+    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+}
+PHRASES = ("Licensed under {}", "Licensed under the {}", "Released under the {}", "Distributed under the terms of the {}",
+           "This work is licensed under the {}", "Use of this source code is governed by a {}")
+
+_GNU_HEADER = """This {0} is free software; you can redistribute it and/or modify it under the terms of the {1} as published by
+the Free Software Foundation; either version {2} of the License, or (at your option) any later version.
+This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty
+of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {1} for more details."""
+# Headers of source files and headings of licence files: identifier, text, and the words that a passage can't do without.
+HEADERS = (
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License.""", "apache 2 0"),
+    ("GPL-2.0", _GNU_HEADER.format("program", "GNU General Public License", "2"), "gnu general 2"),
+    ("GPL-3.0", _GNU_HEADER.format("program", "GNU General Public License", "3"), "gnu general 3"),
+    ("LGPL-2.1", _GNU_HEADER.format("library", "GNU Lesser General Public License", "2.1"), "gnu lesser 2 1"),
+    ("LGPL-3.0", _GNU_HEADER.format("library", "GNU Lesser General Public License", "3"), "gnu lesser 3"),
+    ("LGPL-2.1", _GNU_HEADER.format("program", "GNU Lesser General Public License", "2.1"), "gnu lesser 2 1"),
+    ("LGPL-3.0", _GNU_HEADER.format("program", "GNU Lesser General Public License", "3"), "gnu lesser 3"),
+    ("AGPL-3.0", _GNU_HEADER.format("program", "GNU Affero General Public License", "3"), "gnu affero 3"),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""", "mozilla 2 0"),
+    ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla 2 0"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ""),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3", "gnu general 3"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2", "gnu general 2"),
-    ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla 2"),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license", "bsd"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0", "cc by 4"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0", "cc by sa 4"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0", "cc by nc 4"),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies.""", ""),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991", "gnu general 2 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "gnu general 3 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999", "gnu lesser 2 1 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "gnu lesser 3 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007", "gnu affero 3 2007"),
 )
+# Whole licences, each in a file named by its identifier.
+TEXTS = Path(__file__).with_name("license_texts")
+
+
+def known_notices() -> tuple[tuple[str, str, str], ...]:
+    """Short notices, headers and whole licences: identifier, text, and the words that a passage can't do without."""
+    short = [(key, phrase.format(name), name) for key, names in NAMES.items() for name in names for phrase in PHRASES]
+    tags = [(key, f"SPDX-License-Identifier: {key}", key) for key in NAMES]
+    whole = [(path.stem, path.read_text(encoding="utf-8"), "") for path in sorted(TEXTS.glob("*.txt"))]
+    return *short, *tags, *HEADERS, *whole
+
 
 # Least cosine of a passage and a notice.
 SIMILARITY = 0.8
@@ -249,18 +299,19 @@ def _folders_above(folder: Column) -> Column:
     return F.transform(depths, lambda d: F.struct(d.alias("depth"), F.array_join(F.slice(names, 1, d), "/").alias("above")))
 
 
-def file_licenses(files: DataFrame, notices: tuple[tuple[str, str, str], ...] = NOTICES, least: float = SIMILARITY,
+def file_licenses(files: DataFrame, notices: tuple[tuple[str, str, str], ...] | None = None, least: float = SIMILARITY,
                   path_col: str = "path", text_col: str = "text") -> DataFrame:
     """The licence that applies to each file.
 
     Returns one row per input row: ``path``, ``own_license`` (of the most alike
     passage, null without one), ``similarity``, ``license`` (the file's own or the
     inherited one) and ``inherited_from``, the folder that it comes from. Where
-    a folder has several licence files, the most alike one counts. Null and
+    a folder has several licence files, the most alike one counts. Without
+    ``notices``, :func:`known_notices` are looked for. Null and
     empty texts have no notice; a null path inherits nothing.
     """
     texts = files.select(F.col(path_col).alias("path"), F.col(text_col).cast("string").alias("text"))
-    found = staged(_own_licenses(texts, notices, least), "licenses")
+    found = staged(_own_licenses(texts, notices or known_notices(), least), "licenses")
     found = found.withColumn("folder", _folder(F.col("path")))
     speaking = F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENSE_FILE)
     given = (found.where(speaking & F.col("own_license").isNotNull())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from basketflow.llm import jobs, mixing
 from basketflow.llm.conversations import chat_texts
 from basketflow.llm.language_model import score_documents
-from basketflow.llm.licenses import file_licenses
+from basketflow.llm.licenses import TEXTS, file_licenses
 from basketflow.llm.quality import document_statistics, fit_quality, keep_good, score_quality
 from tests.llm.corpus import documents, odd_texts, words
 
@@ -115,6 +115,38 @@ def test_licence_notices_beside_other_text(spark):
     assert got[2]["similarity"] == pytest.approx(length(notice & passage) ** 2 / length(notice) / length(passage))
 
 
+def test_licence_headers_and_whole_licences(spark):
+    # Made-up project files with usual licence wordings.
+    gnu = """/* tool.c
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {0}General Public License as published by
+ * the Free Software Foundation, either version {1} of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU {0}General Public License for more details. */
+int main() {{ return 0; }}"""
+    files = {
+        "gpl3.c": (gnu.format("", 3), "GPL-3.0"), "gpl2.c": (gnu.format("", 2), "GPL-2.0"),
+        "agpl.c": (gnu.format("Affero ", 3), "AGPL-3.0"), "lgpl.c": (gnu.format("Lesser ", 3), "LGPL-3.0"),
+        "mit.py": ("# Licensed under the MIT License.\nimport os", "MIT"), "tag.py": ("# SPDX-License-Identifier: MIT\nx = 1", "MIT"),
+        "tag.rs": ("// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+        "wrapped.py": ("# Distributed under the terms of the Apache\n# License, Version 2.0.", "Apache-2.0"),
+        "heading": ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", "GPL-3.0"),
+        "other.py": ("# Licensed under the Eclipse Public License, Version 2.0", None), "plain.py": ("import os", None)}
+    for path in TEXTS.glob("*.txt"):
+        text = path.read_text(encoding="utf-8").replace("copyright holder", "Example Company")
+        files[f"{path.stem}/LICENSE"] = f"Copyright (c) 2020 Example Company\n\n{text}", path.stem
+        files[f"{path.stem}/src/x.py"] = "import os", None
+    assert len(files) > 25
+    rows = [(path, text) for path, (text, _) in files.items()] + [(f"{i}.txt", f"text of the file {i}") for i in range(300)]
+    got = {r["path"]: r for r in file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {path: got[path]["own_license"] for path in files} == {path: name for path, (_, name) in files.items()}
+    assert all(got[f"{path.stem}/src/x.py"]["license"] == path.stem for path in TEXTS.glob("*.txt"))
+
+
 def test_chat_texts_hold_each_conversation_once(spark):
     # Made-up chat turns: 2 is a snapshot of 1, 3 equals 1, 4 differs at its end, 5 is long.
     talk = [("user", "hello"), ("assistant", "hi"), ("user", None), ("assistant", "<|im_end|>")]
