@@ -7,9 +7,10 @@ field reads as NULL. A line with any field that fails its declared type, or
 with the wrong number of fields, is rejected whole into a quarantine table
 together with its file name; the other lines are stored.
 
-Line breaks inside quotes keep Spark from splitting a file over tasks. They are
-looked for only in files with columns that can hold free text (review comments, and
-any column that no raw table has); large exports of these should come as many files. Rows should be
+Line breaks inside quotes keep Spark from splitting a file over tasks. Files with
+columns that can hold free text (review comments, and any column that no raw
+table has) are always read so; large exports of these should come as many files. Others are
+read so only if a line ends inside quotes, which a first pass over their lines tells. Rows should be
 separated by LF: with CR LF row separators the parser rewrites a CR LF inside
 a quoted field as LF.
 """
@@ -27,7 +28,7 @@ from basketflow.sources.catalog import DEFAULT_NAMESPACE, overwrite_table
 CORRUPT = "_corrupt_record"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# Columns whose values never span lines: ids, codes, names, numbers and times.
+# Columns whose values seldom span lines: ids, codes, names, numbers and times.
 ONE_LINE_COLUMNS = frozenset(f.name for schema in RAW_SCHEMAS.values() for f in schema.fields) - {
     "review_comment_title", "review_comment_message"}
 
@@ -58,10 +59,16 @@ def header_schema(header: list[str], declared: T.StructType) -> T.StructType:
     return T.StructType(fields + [T.StructField(CORRUPT, T.StringType(), True)])
 
 
+def has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether any line has an odd number of quotes, as where a quoted field goes on in the next line."""
+    return not spark.read.text(path).where(F.size(F.split("value", '"')) % 2 == 0).isEmpty()
+
+
 def read_csv_typed(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
     """Parse an export; rejected lines carry their raw text in ``_corrupt_record``."""
     header = csv_header(spark, path)
-    schema, multiline = header_schema(header, declared), not ONE_LINE_COLUMNS.issuperset(header)
+    schema = header_schema(header, declared)
+    multiline = not ONE_LINE_COLUMNS.issuperset(header) or has_open_quotes(spark, path)
     return (spark.read.schema(schema)
             .options(**CSV_OPTIONS, multiLine=multiline, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT)
             .csv(path)

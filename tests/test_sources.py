@@ -58,6 +58,16 @@ def test_csv_ingest_keeps_text_and_quarantines_bad_lines(spark):
     assert [tuple(r) for r in report] == [("shop_orders", 3, 1)]
 
 
+@pytest.mark.parametrize("city", ["sao\npaulo", 'a "b"\n\nc', "\nx"])
+def test_csv_ingest_keeps_line_breaks_in_any_quoted_field(spark, city):
+    # Made-up customers; the last column is the one with line breaks.
+    quoted = city.replace('"', '""')
+    path = _write("customer_id,customer_state,customer_city\n" f'c1,SP,"{quoted}"\n' "c2,RJ,rio\n")
+    stored, rejected = ingest_csv_table(spark, "customers", path, namespace="break_test")
+    assert {r["customer_id"]: r["customer_city"] for r in stored.collect()} == {"c1": city, "c2": "rio"}
+    assert rejected.count() == 0
+
+
 def test_large_export_without_free_text_is_read_by_several_tasks(spark):
     rows = 20_000
     path = _write("customer_id,customer_zip_code_prefix\n" + "".join(f"c{i},{i}\n" for i in range(rows)) + "c,no number\n")
