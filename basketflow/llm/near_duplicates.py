@@ -205,15 +205,20 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keep one document of each near-duplicate group, with all its columns.
 
-    The one with the smallest id stays; of rows that repeat an id, one stays.
-    Rows with a null id, and documents without words, all stay.
+    The one with the smallest id stays. Rows that repeat an id are documents of
+    their own. Rows with a null id, and documents without words, all stay.
     """
+    named = F.col(id_col).isNotNull()
+    if not docs.where(named).groupBy(id_col).count().where("count > 1").isEmpty():
+        # Rows get keys of their own, in the order of their ids.
+        key = f"{id_col}_row"
+        rows = docs.withColumn(key, F.monotonically_increasing_id()).orderBy(id_col, key)
+        rows = staged(rows.withColumn(key, F.when(named, F.monotonically_increasing_id())), "keyed")
+        return drop_near_duplicates(rows, words, percent, key, text_col).drop(key)
     groups = staged(near_duplicate_groups(docs, words, percent, id_col, text_col), "groups")
     ids = groups.where(F.col(id_col).isNotNull())
     dropped = ids.where("not kept").select(id_col).distinct()
     known, near = docs.where(F.col(id_col).isNotNull()), among(F.col(id_col).cast("long"), dropped)
     kept = known.where(~near).unionByName(
         known.where(near).join(dropped, id_col, "left_anti").select(*docs.columns))
-    if not ids.groupBy(id_col).count().where("count > 1").isEmpty():
-        kept = kept.dropDuplicates([id_col])
     return kept.unionByName(docs.where(F.col(id_col).isNull()))

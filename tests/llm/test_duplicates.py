@@ -48,6 +48,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(i for i in ids if i is not None) == sorted(groups) and ids.count(None) == 1
 
 
+def test_other_texts_under_a_repeated_id_stay(spark):
+    rows = [(1, "one two three four five six"), (2, "ONE two three four five six"), (2, "another text that nothing else is like"),
+            (2, "a third text under the same number"), (2, "a third text under the same number")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted({rows[0], *rows[2:]})
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3), (200, 201)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "u long, v long")).collect()))
