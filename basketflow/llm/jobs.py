@@ -13,6 +13,7 @@ from basketflow.llm.conversations import chat_texts
 from basketflow.llm.decontamination import benchmark_overlap, is_contaminated
 from basketflow.llm.language_model import score_documents
 from basketflow.llm.near_duplicates import near_duplicate_groups
+from basketflow.llm.packing import pack, token_pieces
 from basketflow.llm.quality import document_statistics, fit_quality, is_held_out, score_quality
 from basketflow.llm.repeats import remove_repeats
 from basketflow.llm.staging import staged
@@ -28,6 +29,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def word_tokenizer() -> str:
+    """The word-level tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicate_groups(_table(spark, folder, "documents"), words=3, percent=85)
@@ -78,3 +84,10 @@ def chat_samples(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document's words are after those of all other documents."""
     return score_documents(_table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2048 tokens."""
+    pieces = token_pieces(_table(spark, folder, "documents"), word_tokenizer())
+    narrow = pieces.select("row", "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return narrow.join(pack(pieces), "row").drop("row")
