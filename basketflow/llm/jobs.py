@@ -15,6 +15,7 @@ from basketflow.llm.language_model import score_documents
 from basketflow.llm.near_duplicates import near_duplicate_groups
 from basketflow.llm.packing import pack, token_pieces
 from basketflow.llm.quality import document_statistics, fit_quality, is_held_out, score_quality
+from basketflow.llm.ranked_search import ranked_documents
 from basketflow.llm.repeats import remove_repeats
 from basketflow.llm.staging import staged
 from basketflow.llm.token_files import token_file_contents, write_token_files
@@ -91,3 +92,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = token_pieces(_table(spark, folder, "documents"), word_tokenizer())
     narrow = pieces.select("row", "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return narrow.join(pack(pieces), "row").drop("row")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest in wording to each benchmark item."""
+    return ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
