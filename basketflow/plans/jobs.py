@@ -8,10 +8,12 @@ report from the stored copy instead.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.operators import fact, metrics, profile, quality, rfm
+from basketflow.operators import cohorts, fact, lanes, metrics, offers, profile, quality, review_risk, reviews, rfm
 from basketflow.schema import FACT_COLUMNS, ORDER_COLUMNS
 from basketflow.sources import catalog
 from basketflow.sources.tables import read_fact_inputs, read_table, read_tables
@@ -289,3 +291,33 @@ def payment_installment_mix(spark: SparkSession, folder: str) -> DataFrame:
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.payment_reconciliation(
         _orders(spark, folder), read_table(spark, folder, "order_items"), read_table(spark, folder, "order_payments"))
+
+
+# Retention, delivery and reviews -------------------------------------------
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.cohort_retention(_orders(spark, folder), read_table(spark, folder, "order_items"), read_table(spark, folder, "customers"))
+
+
+def second_purchase_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Issue the offers that are due and return all that were issued to the buyers of this folder's shop."""
+    due = offers.second_purchase_offers(_fact(spark, folder, *_VALUE), read_table(spark, folder, "customers"))
+    return offers.issue_offers(due, f"{offers.OFFERS}_{zlib.crc32(folder.encode()):08x}")
+
+
+def shipping_lane_report(spark: SparkSession, folder: str) -> DataFrame:
+    return lanes.shipping_lane_report(**read_tables(
+        spark, folder, ("shop_orders", "order_items", "customers", "sellers", "geolocation")))
+
+
+def state_review_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.state_review_gap(_fact(spark, folder, "review_score", "customer_state", "product_category_name_english"))
+
+
+def review_terms_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.review_terms_by_state(**read_tables(spark, folder, ("order_reviews", "shop_orders", "customers")))
+
+
+def low_review_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return review_risk.low_review_risk(**read_tables(
+        spark, folder, ("shop_orders", "order_items", "order_payments", "order_reviews", "customers", "sellers")))

@@ -49,6 +49,14 @@ def assert_same_rows(spark_df, folder: str, sql: str, given: dict[str, str] | No
     assert_rows(spark_df, *duckdb_rows(folder, sql, given))
 
 
+def assert_close_rows(spark_df, folder: str, sql: str, given: dict[str, str] | None = None, digits: int = 9) -> None:
+    """As :func:`assert_same_rows`, with numbers rounded to ``digits`` significant ones, for unrounded means."""
+    columns, expected = duckdb_rows(folder, sql, given)
+    short = lambda v: float(f"{float(v):.{digits}g}") if isinstance(v, (int, float, decimal.Decimal)) else v
+    rows = [normalized([short(v) for v in row] for row in part) for part in (spark_df.collect(), expected)]
+    assert spark_df.columns == columns and rows[0] == rows[1], (list((rows[0] - rows[1]))[:3], list((rows[1] - rows[0]))[:3])
+
+
 def assert_same_frames(spark_df, expected_df) -> None:
     assert_rows(spark_df, expected_df.columns, [tuple(r) for r in expected_df.collect()])
 

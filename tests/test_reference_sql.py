@@ -13,7 +13,7 @@ from basketflow.operators import fact
 from basketflow.operators.sql import reference_sql
 from basketflow.plans import jobs
 from basketflow.sources.tables import read_fact_inputs
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_close_rows, assert_same_rows
 
 # Query name and the reference SQL that states its result.
 CHECKED: tuple[tuple[str, str], ...] = (
@@ -63,7 +63,11 @@ CHECKED: tuple[tuple[str, str], ...] = (
     ("repeat_purchase_interval", "repeat_purchase_interval"),
     ("payment_installment_mix", "payment_installment_mix"),
     ("payment_reconciliation", "payment_reconciliation"),
+    ("cohort_retention", "cohort_retention"),
+    ("second_purchase_offers", "second_purchase_offers"),
 )
+# Reports with unrounded means.
+UNROUNDED = ("shipping_lane_report", "state_review_gap", "review_terms_by_state")
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +96,9 @@ def test_matches_reference_sql(spark, sf001, facts, name, sql_name):
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, facts, name, sql_name):
     df = getattr(jobs, name)(spark, odd_dir)
     assert_same_rows(df, odd_dir, reference_sql(sql_name), facts(odd_dir))
+
+
+@pytest.mark.parametrize("name", UNROUNDED)
+def test_unrounded_reports_match_reference_sql(spark, sf001, odd_dir, facts, name):
+    for folder in (sf001, odd_dir):
+        assert_close_rows(getattr(jobs, name)(spark, folder), folder, reference_sql(name), facts(folder))
