@@ -68,6 +68,28 @@ def test_csv_ingest_keeps_line_breaks_in_any_quoted_field(spark, city):
     assert rejected.count() == 0
 
 
+# Made-up damage: a quote that is never closed, in rows of a thousand customers.
+@pytest.mark.parametrize("damage", ['c10,SP,"rio\n', 'c10,"SP,rio\n', 'c10,SP,ri"o\n'])
+@pytest.mark.parametrize("bytes_a_task", [100_000, 1000])
+def test_an_open_quote_costs_its_own_line_only(spark, damage, bytes_a_task):
+    rows = [f"c{i},RJ,rio {i}\n" for i in range(1000)]
+    rows[10] = damage
+    rows[500] = 'c500,SP,"sao\n\npaulo, ""sp"""\n'
+    rows[501] = 'c501,SP,"\n"\n'
+    rows[700] = 'c700,SP,"a\r\nb"\r\n'
+    path = _write("customer_id,customer_state,customer_city\n" + "".join(rows))
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(bytes_a_task))
+    try:
+        stored, rejected = ingest_csv_table(spark, "customers", path, namespace="quote_test")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+    cities = {r["customer_id"]: r["customer_city"] for r in stored.collect()}
+    special = {"c500": 'sao\n\npaulo, "sp"', "c501": "\n", "c700": "a\r\nb"}
+    assert cities == {f"c{i}": f"rio {i}" for i in range(1000) if i != 10} | special and stored.count() == 999
+    assert [r["raw_line"] for r in rejected.collect()] == [damage[:-1]]
+
+
 def test_large_export_without_free_text_is_read_by_several_tasks(spark):
     rows = 20_000
     path = _write("customer_id,customer_zip_code_prefix\n" + "".join(f"c{i},{i}\n" for i in range(rows)) + "c,no number\n")
@@ -156,6 +178,19 @@ def test_streamed_files_match_columns_by_header(spark, tmp_path):
     assert [r["raw_line"] for r in spark.read.parquet(bad).collect()] == ["o2,r2,many"]
 
 
+def test_streamed_file_with_an_open_quote_keeps_its_other_rows(spark, tmp_path):
+    # Made-up reviews; the second one has a quote too many, the third one a real line break.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text(
+        'review_id,order_id,review_comment_message\nr1,o1,good\nr2,o2,"bad\nr3,o3,"two\nlines"\nr4,o4,fine\n', encoding="utf-8")
+    table, bad = str(tmp_path / "table"), str(tmp_path / "bad")
+    file_ingest.start_file_ingest(spark, "order_reviews", str(tmp_path / "in"), table, bad,
+                                  str(tmp_path / "checkpoint")).awaitTermination()
+    rows = spark.read.parquet(table).select("review_id", "review_comment_message").collect()
+    assert sorted(map(tuple, rows)) == [("r1", "good"), ("r3", "two\nlines"), ("r4", "fine")]
+    assert [r["raw_line"] for r in spark.read.parquet(bad).collect()] == ['r2,o2,"bad']
+
+
 def test_failed_write_leaves_the_stored_table(spark):
     catalog.overwrite_table(spark.range(3), "kept", "failing")
     with pytest.raises(Exception, match="made to fail"):
