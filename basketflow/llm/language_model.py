@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm.mixing import word_count
-from basketflow.llm.words import scan_words
+from basketflow.llm.words import Words, scan_words
 
 ORDER = 3
 BACKOFF = 0.4
@@ -37,30 +37,22 @@ def _unpack_bytes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
-def _ngrams(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
-    """Per order below or at ``order``: hashes, the text and the last word of each n-gram.
+def _words(texts: pa.ChunkedArray) -> Words:
+    """The hashes of all words of a pack, and each text's first one.
 
-    Words are counted over all texts.
+    N-grams are made from these one order at a time, since all together take much memory.
     """
-    hashes, text, last = ([[] for _ in range(order)] for _ in range(3))
-    words = 0
-    for found in scan_words(texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts):
-        owner = found.text_of() + found.row
-        for n in range(1, order + 1):
-            first, values = found.windows(n)
-            hashes[n - 1].append(values)
-            text[n - 1].append(owner[first])
-            last[n - 1].append(first + n - 1 + words)
-        words += len(found.hashes)
-    return tuple([np.concatenate([*x, np.zeros(0, kind)]) for x in part]
-                 for part, kind in ((hashes, np.uint64), (text, np.int64), (last, np.int64)))
+    parts = [(found.hashes, found.counts) for found in scan_words(texts.combine_chunks())]
+    hashes, counts = (np.concatenate([*x, np.zeros(0, kind)]) for x, kind in zip(zip(*parts), (np.uint64, np.int64)))
+    none = np.zeros(0, np.int64)
+    return Words(0, np.concatenate([[0], np.cumsum(counts)]), none, none, hashes, none, none)
 
 
 def _count(pack: pa.Table, order: int, ranges: int) -> pa.Table:
     """Distinct n-grams of a pack with their counts, one row per range of hashes."""
-    rows = []
-    for n, hashes in enumerate(_ngrams(pack["text"], order)[0], 1):
-        values, counts = np.unique(hashes, return_counts=True)
+    rows, words = [], _words(pack["text"])
+    for n in range(1, order + 1):
+        values, counts = np.unique(words.windows(n)[1], return_counts=True)
         of = ((values >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
         cuts = np.searchsorted(of, np.arange(ranges + 1))
         for r in np.flatnonzero(np.diff(cuts)):
@@ -98,17 +90,18 @@ def _own_counts(text: np.ndarray, which: np.ndarray) -> np.ndarray:
 def _score(pack: pa.Table, answers: pa.Table, order: int, backoff: float, corpus_words: int) -> pa.Table:
     """Sum of the words' log scores per document of a pack."""
     answers = answers.sort_by([("n", "ascending"), ("range", "ascending")])
-    hashes, text, last = _ngrams(pack["text"], order)
-    words = np.bincount(text[0], minlength=len(pack))
-    rest = np.maximum(corpus_words - words[text[0]], 1).astype(np.float64)
+    found = _words(pack["text"])
+    text, words = found.text_of().astype(np.int32), found.counts
+    rest = np.maximum(corpus_words - words[text], 1).astype(np.float64)
     # Counts elsewhere of the n-gram that ends at each word; 0 where a text has no such n-gram.
-    elsewhere = np.zeros((order, len(hashes[0])))
+    elsewhere = np.zeros((order, len(text)))
     for n in range(1, order + 1):
-        if len(hashes[n - 1]):
+        first, hashes = found.windows(n)
+        if len(first):
             own = answers.filter(pc.equal(answers["n"], n))
             totals = np.concatenate([_unpack_bytes(t.as_py(), np.uint64) for t in own["totals"]]).astype(np.int64)
-            _, which = np.unique(hashes[n - 1], return_inverse=True)
-            elsewhere[n - 1, last[n - 1]] = totals[which] - _own_counts(text[n - 1], which)
+            which = np.unique(hashes, return_inverse=True)[1].astype(np.int32)
+            elsewhere[n - 1, first + n - 1] = totals[which] - _own_counts(text[first], which)
     # A word that is nowhere else counts as half a word.
     score = np.log(np.maximum(elsewhere[0], 0.5) / rest) + (order - 1) * np.log(backoff)
     for n in range(2, order + 1):
@@ -116,7 +109,7 @@ def _score(pack: pa.Table, answers: pa.Table, order: int, backoff: float, corpus
         seen = (elsewhere[n - 1] > 0) & (before > 0)
         score[seen] = np.log(elsewhere[n - 1][seen] / before[seen]) + (order - n) * np.log(backoff)
     return pa.table({"id": pack["id"], "n_words": pa.array(words, pa.int64()),
-                     "log_score": pa.array(np.bincount(text[0], weights=score, minlength=len(pack)))})
+                     "log_score": pa.array(np.bincount(text, weights=score, minlength=len(pack)))})
 
 
 def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, id_col: str = "doc_id",
