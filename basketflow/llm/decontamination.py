@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm.bits import bit_table, may_contain
-from basketflow.llm.staging import staged
+from basketflow.llm.staging import staged, unused_name
 from basketflow.llm.words import ALPHANUMERIC, Words, mix, scan_words
 
 WINDOW = 13
@@ -193,5 +193,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = 5, t
     """
     digest = F.md5(F.col(text_col).cast("string"))
     found = benchmark_overlap(docs.select(digest.alias("digest"), F.col(text_col).alias("text")), benchmark, ("digest",))
-    bad = staged(found.where(is_contaminated(percent)).select(F.col("digest").alias("_digest")).distinct(), "contaminated")
-    return docs.join(bad, digest == F.col("_digest"), "left_anti")
+    name = unused_name(docs, "digest")
+    bad = staged(found.where(is_contaminated(percent)).select(F.col("digest").alias(name)).distinct(), "contaminated")
+    return docs.join(bad, digest == F.col(name), "left_anti")

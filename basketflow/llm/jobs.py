@@ -43,8 +43,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a weighted mix of all sources takes."""
     docs = _table(spark, folder, "documents")
-    targets = mixing.mix_targets(mixing.repeating_weights(mixing.source_sizes(docs)))
-    return mixing.copies_per_document(docs, targets).select(
+    return mixing.copies_per_document(docs, mixing.plan_mix(docs)).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 

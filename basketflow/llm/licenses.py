@@ -98,8 +98,9 @@ def known_notices() -> tuple[tuple[str, str, str], ...]:
 SIMILARITY = 0.8
 # Words in at least one file of so many are common.
 COMMON = 100
-# Names of files that speak for their folder.
-LICENSE_FILE = r"(?i)^(licen[cs]e|copying)([^a-z].*)?$"
+# Names of files that speak for their folder: the bare name, or with a licence after it, as plain or marked-up text.
+LICENSE_FILE = (r"(?i)^(licen[cs]e|copying)(\.(mit|isc|bsd|apache|mpl|a?gpl|lgpl|lesser|lib))?(-[a-z0-9]+(\.\d+)*)*"
+                r"(\.(txt|md|rst|html?))?$")
 
 
 def _scan(texts: pa.Array) -> Iterator[Words]:
@@ -306,7 +307,7 @@ def file_licenses(files: DataFrame, notices: tuple[tuple[str, str, str], ...] |
     Returns one row per input row: ``path``, ``own_license`` (of the most alike
     passage, null without one), ``similarity``, ``license`` (the file's own or the
     inherited one) and ``inherited_from``, the folder that it comes from. Where
-    a folder has several licence files, the most alike one counts. Without
+    a folder has several licence files, the most alike one counts, and of equally alike ones the last by name. Without
     ``notices``, :func:`known_notices` are looked for. Null and
     empty texts have no notice; a null path inherits nothing.
     """
@@ -315,7 +316,7 @@ def file_licenses(files: DataFrame, notices: tuple[tuple[str, str, str], ...] |
     found = found.withColumn("folder", _folder(F.col("path")))
     speaking = F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENSE_FILE)
     given = (found.where(speaking & F.col("own_license").isNotNull())
-             .groupBy(F.col("folder").alias("above")).agg(F.max(F.struct("similarity", "own_license")).alias("best"))
+             .groupBy(F.col("folder").alias("above")).agg(F.max(F.struct(F.round("similarity", 9), "own_license")).alias("best"))
              .select("above", F.col("best.own_license").alias("license")))
     folders = found.where("folder is not null").select("folder").distinct()
     inherited = (folders.select("folder", F.inline(_folders_above(F.col("folder")))).join(given, "above")

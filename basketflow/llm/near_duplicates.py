@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from basketflow.llm.bits import among
 from basketflow.llm.components import connected_components
-from basketflow.llm.staging import staged
+from basketflow.llm.staging import staged, unused_name
 from basketflow.llm.words import mix, scan_words
 
 HASHES = 256
@@ -211,7 +211,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     named = F.col(id_col).isNotNull()
     if not docs.where(named).groupBy(id_col).count().where("count > 1").isEmpty():
         # Rows get keys of their own, in the order of their ids.
-        key = f"{id_col}_row"
+        key = unused_name(docs, f"{id_col}_row")
         rows = docs.withColumn(key, F.monotonically_increasing_id()).orderBy(id_col, key)
         rows = staged(rows.withColumn(key, F.when(named, F.monotonically_increasing_id())), "keyed")
         return drop_near_duplicates(rows, words, percent, key, text_col).drop(key)

@@ -105,3 +105,12 @@ def test_empty_tables_give_empty_results(spark):
     benchmark = spark.createDataFrame([], "item_id string, text string")
     assert near_duplicate_groups(none).count() == remove_repeats(none).count() == drop_near_duplicates(none).count() == 0
     assert benchmark_overlap(some, benchmark).where("n_hit > 0 or size(items) > 0").count() == 0
+
+
+def test_extra_columns_come_through_whatever_their_names(spark):
+    docs = documents(spark, doc_id_row="own", _digest=1, digest=2, row=3)
+    docs = docs.unionByName(docs.where("doc_id = 4"))
+    benchmark = spark.createDataFrame([(1, odd_texts()[1])], "item_id long, text string")
+    for kept in (drop_near_duplicates(docs), drop_contaminated(docs, benchmark)):
+        assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
+        assert kept.where("doc_id_row <> 'own' or _digest <> 1 or digest <> 2 or row <> 3").count() == 0

@@ -65,20 +65,58 @@ def test_language_model_scores_know_word_order_beyond_pairs(spark):
     assert got[2] > got[3] + 0.1
 
 
-def test_source_mix_meets_its_targets(spark):
-    texts = [" ".join(["word"] * (1 + i % 5)) for i in range(6000)]
-    docs = documents(spark, texts, target="clash", size=3)
-    targets = mixing.mix_targets(mixing.repeating_weights(mixing.source_sizes(docs)))
+def plain_targets(sizes: dict) -> dict:
+    """Shares by weight 5, 2, 1 of one and a half times all words, none above twice its source."""
+    names = sorted(sizes, key=lambda s: (s is None, s))
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(names)}
+    full: dict = {}
+    while True:
+        left, open_ = 1.5 * sum(sizes.values()) - sum(full.values()), [s for s in names if s not in full]
+        share = {s: left * weight[s] / sum(weight[o] for o in open_) for s in open_}
+        above = [s for s in open_ if share[s] > 2 * sizes[s]]
+        if not above:
+            return full | share
+        full |= {s: 2.0 * sizes[s] for s in above}
+
+
+@pytest.mark.parametrize("n,longest", [(6000, 5), (60, 5), (80, 900)])
+def test_source_mix_meets_its_targets(spark, n, longest):
+    texts = [" ".join(["word"] * (longest if i % 20 == 0 else 1 + i % 5)) for i in range(n)]
+    docs = documents(spark, texts, target="clash", size=3, plan="x", copy=4, _copy=7, _plan=8)
+    targets = mixing.plan_mix(docs)
     plan = {r["source"]: r for r in targets.collect()}
-    assert list(sorted(plan, key=lambda s: (s is None, s))) == ["s0", "s1", "s2", None]
-    assert sum(r["target"] for r in plan.values()) == pytest.approx(1.5 * sum(len(words(t)) for t in texts))
-    assert all(r["target"] <= 2 * r["source_size"] + 1e-6 for r in plan.values())
+    sizes = {s: 0 for s in plan}
+    for r in docs.collect():
+        sizes[r["source"]] += len(words(r["text"]))
+    assert len(plan) == 4 and {s: r["source_size"] for s, r in plan.items()} == sizes
+    assert {s: r["target"] for s, r in plan.items()} == pytest.approx(plain_targets(sizes))
     mix = mixing.mix_documents(docs, targets)
-    assert mix.columns == docs.columns
-    taken = {s: n for s, n in mix.groupBy("source").agg(F.sum(mixing.word_count("text"))).collect()}
-    assert all(taken[s] == pytest.approx(r["target"], rel=0.05) for s, r in plan.items())
-    assert mix.exceptAll(mixing.mix_documents(docs, targets)).count() == 0
-    assert mixing.mix_documents(docs.limit(0), targets).count() == 0
+    assert mix.columns == docs.columns and mix.where("_copy <> 7 or copy <> 4").count() == 0
+    taken = {s: k for s, k in mix.groupBy("source").agg(F.sum(mixing.word_count("text"))).collect()}
+    # As near as half the longest document allows.
+    assert all(abs(taken.get(s, 0) - r["target"]) <= longest / 2 + 1 + 0.001 * r["target"] for s, r in plan.items())
+    copies = {r["doc_id"]: r["copies"] for r in mixing.copies_per_document(docs, targets).collect()}
+    assert copies == {**dict.fromkeys(range(n), 0), **{k: c for k, c in mix.groupBy("doc_id").count().collect()}}
+    assert max(copies.values()) <= 2 and mix.exceptAll(mixing.mix_documents(docs, targets)).count() == 0
+
+
+def test_source_mix_of_no_documents(spark):
+    docs = documents(spark).limit(0)
+    assert mixing.mix_documents(docs, mixing.plan_mix(docs)).count() == 0
+    empty = documents(spark, ["", None, " "])
+    assert mixing.mix_documents(empty, mixing.plan_mix(empty)).count() == 3
+
+
+def test_only_licence_files_speak_for_their_folder(spark):
+    # Made-up project files: code about licences beside the licence itself, and notices that are equally alike.
+    mit, other = "Released under the MIT License.", "Licensed under CC BY-NC 4.0."
+    files = {"a/LICENSE": mit, "a/license.py": other, "a/license-check.py": other, "a/copying_utils.c": other, "a/x.c": "",
+             "b/LICENSE-MIT": mit, "b/x.c": "", "c/COPYING.LESSER.txt": other, "c/x.c": "", "d/license.rs": mit, "d/x.c": "",
+             "e/LICENSE-APACHE-2.0.md": other, "e/LICENSE.txt": mit, "e/x.c": ""}
+    found = file_licenses(spark.createDataFrame([*files.items()], "path string, text string")).collect()
+    assert {r["path"][0]: r["license"] for r in found if r["path"].endswith("x.c")} == {
+        "a": "MIT", "b": "MIT", "c": "CC-BY-NC-4.0", "d": None, "e": "MIT"}
+    assert file_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
 
 
 def test_licences_come_from_text_or_the_nearest_folder_above(spark):
