@@ -37,7 +37,7 @@ def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents so that sources meet their target weights."""
-    return mixing.mix_documents(docs, mixing.mix_targets(mixing.repeating_weights(mixing.source_sizes(docs))))
+    return mixing.mix_documents(docs, mixing.plan_mix(docs))
 
 
 def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
