@@ -25,7 +25,8 @@ from basketflow.llm.staging import staged, unused_name
 from basketflow.llm.words import ALPHANUMERIC, Words, mix, scan_words
 
 WINDOW = 13
-GRAM = 5
+# Long enough that a stem which many items begin with seldom fills one.
+GRAM = 9
 # Words around a fingerprint that a window holding it can reach.
 REACH = WINDOW - GRAM
 CONTEXT = GRAM + 2 * REACH
