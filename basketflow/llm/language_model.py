@@ -15,6 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +26,19 @@ ORDER = 3
 BACKOFF = 0.4
 # Bytes of text in a pack, and as many packs as ranges of hashes.
 PACK_BYTES = 1 << 23
+# Hashes are most of what is sent. With ten trillion n-grams, one in 7,000 shares its hash of 56 bits.
+HASH_BITS = 56
 
 
 def _pack_bytes(values: np.ndarray) -> bytes:
     """Byte by byte, so that high bytes, mostly zero, compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    return zstandard.ZstdCompressor(level=1).compress(planes)
 
 
 def _unpack_bytes(data: bytes, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+    width, planes = np.dtype(kind).itemsize, zstandard.ZstdDecompressor().decompress(data)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
 def _words(texts: pa.ChunkedArray) -> Words:
@@ -48,12 +52,18 @@ def _words(texts: pa.ChunkedArray) -> Words:
     return Words(0, np.concatenate([[0], np.cumsum(counts)]), none, none, hashes, none, none)
 
 
+def _windows(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words of all n-grams, and their hashes of ``HASH_BITS`` bits."""
+    first, hashes = words.windows(n)
+    return first, hashes >> np.uint64(64 - HASH_BITS)
+
+
 def _count(pack: pa.Table, order: int, ranges: int) -> pa.Table:
     """Distinct n-grams of a pack with their counts, one row per range of hashes."""
     rows, words = [], _words(pack["text"])
     for n in range(1, order + 1):
-        values, counts = np.unique(words.windows(n)[1], return_counts=True)
-        of = ((values >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+        values, counts = np.unique(_windows(words, n)[1], return_counts=True)
+        of = ((values >> np.uint64(HASH_BITS - 32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
         cuts = np.searchsorted(of, np.arange(ranges + 1))
         for r in np.flatnonzero(np.diff(cuts)):
             part = slice(cuts[r], cuts[r + 1])
@@ -96,7 +106,7 @@ def _score(pack: pa.Table, answers: pa.Table, order: int, backoff: float, corpus
     # Counts elsewhere of the n-gram that ends at each word; 0 where a text has no such n-gram.
     elsewhere = np.zeros((order, len(text)))
     for n in range(1, order + 1):
-        first, hashes = found.windows(n)
+        first, hashes = _windows(found, n)
         if len(first):
             own = answers.filter(pc.equal(answers["n"], n))
             totals = np.concatenate([_unpack_bytes(t.as_py(), np.uint64) for t in own["totals"]]).astype(np.int64)
