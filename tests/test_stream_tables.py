@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from basketflow.schema import RAW_SCHEMAS
+from basketflow.sources.catalog import PartitionWriter, overwrite_table
 from basketflow.sources.tables import read_table
 from basketflow.streaming import fact_changes as fc
 from basketflow.streaming import monthly_revenue
@@ -14,9 +19,9 @@ from basketflow.streaming import monthly_revenue
 DAY = dt.datetime(2018, 3, 1)
 
 
-def _write_batch(spark, folder, root, batch, status_of):
+def _write_batch(spark, folder, root, batch, status_of, bought=DAY):
     """Made-up orders as the fact stream writes them for one batch."""
-    tables = {"shop_orders": [(o, "c", status, DAY, None, None, None, DAY) for o, status in status_of.items()],
+    tables = {"shop_orders": [(o, "c", status, bought, None, None, None, bought) for o, status in status_of.items()],
               "order_items": [], "order_payments": [], "order_reviews": []}
     changes = fc.order_changes(fc.order_events({t: spark.createDataFrame(r, RAW_SCHEMAS[t]) for t, r in tables.items()}))
     dims = {t: read_table(spark, folder, t) for t in ("customers", "products", "sellers", "category_translation")}
@@ -45,6 +50,50 @@ def test_stored_fact_table_takes_in_changes_and_spares_reading_them(spark, sf000
     assert _statuses(fc.update_fact_table(spark, other, "folded")) == [("x", "created")]
 
 
+def test_only_months_with_changes_are_written(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = lambda: {r[0].rsplit("purchase_month=")[1][:7]: r[0] for r in spark.table("monthly." + fc.BY_MONTH).select(
+        F.input_file_name()).distinct().collect()}
+    april = DAY + dt.timedelta(days=31)
+    _write_batch(spark, sf0001, root, 0, {"a": "created", "b": "created"})
+    _write_batch(spark, sf0001, root, 1, {"c": "created"}, april)
+    fc.update_fact_table(spark, root, "monthly")
+    before, writer, seen = files(), PartitionWriter(spark), []
+    for batch, status in enumerate(("approved", "invoiced", "shipped"), start=2):
+        _write_batch(spark, sf0001, root, batch, {"c": status}, april)
+        assert _statuses(fc.update_fact_table(spark, root, "monthly", writer)) == [("a", "created"), ("b", "created"), ("c", status)]
+        seen.append(files()["2018-04"])
+    now = files()
+    assert now["2018-03"] == before["2018-03"] and now["2018-04"] != before["2018-04"]
+    # The writer keeps the newest two of its own folders, and all that others wrote.
+    assert [os.path.exists("/" + f.removeprefix("file:").lstrip("/")) for f in (before["2018-04"], *seen)] == [True, False, True, True]
+    # An order whose purchase time was corrected moves, and leaves no empty month behind.
+    _write_batch(spark, sf0001, root, 5, {"c": "delivered"}, DAY)
+    assert _statuses(fc.update_fact_table(spark, root, "monthly", writer)) == [("a", "created"), ("b", "created"), ("c", "delivered")]
+    assert set(files()) == {"2018-03"}
+
+
+def test_update_stopped_partway_is_made_good_by_the_next(spark, sf0001, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write_batch(spark, sf0001, root, 0, {"a": "created", "b": "created"})
+    fc.update_fact_table(spark, root, "stopped_update")
+    _write_batch(spark, sf0001, root, 1, {"a": "shipped", "c": "created"})
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(fc, "set_properties", stop)
+        with pytest.raises(InterruptedError):
+            fc.update_fact_table(spark, root, "stopped_update")
+    now = [("a", "shipped"), ("b", "created"), ("c", "created")]
+    assert _statuses(fc.current_fact(spark, root, "stopped_update")) == now
+    assert _statuses(fc.update_fact_table(spark, root, "stopped_update")) == now
+    # A job that stores the whole table replaces the view.
+    assert overwrite_table(spark.range(2), "master_orders", "stopped_update").count() == 2
+    assert _statuses(fc.update_fact_table(spark, root, "stopped_update")) == now
+
+
 def test_month_changes_count_delivered_orders_once_and_all_their_items(spark):
     orders = [("a", "c", "delivered", DAY, None, None, None, DAY)] * 2 + [
         ("b", "c", "shipped", DAY, None, None, None, DAY), ("c", "c", "delivered", DAY, None, None, None, DAY)]
