@@ -1,11 +1,14 @@
-"""Retention of buyers by the month of their first purchase."""
+"""Retention of buyers: cohorts by first purchase, and moves between segments."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketflow.functions.measures import is_delivered, month_start, rounded_ratio
+from basketflow.functions.measures import is_delivered, month_start, rounded_ratio, ts_literal
+from basketflow.operators import rfm
 from basketflow.schema import MONEY_SUM
 
 
@@ -42,3 +45,22 @@ def cohort_retention(shop_orders: DataFrame, order_items: DataFrame, customers:
                     rounded_ratio(F.col("active_persons") * 100, "cohort_persons").alias("pct_active"),
                     "total_orders", "total_revenue")
             .orderBy("cohort_month", "month_number"))
+
+
+def segment_migration(m: DataFrame, customers: DataFrame, date_before: dt.date = dt.date(2018, 2, 1),
+                      date_after: dt.date = dt.date(2018, 8, 1)) -> DataFrame:
+    """How many persons moved from each customer segment to each other one between two dates.
+
+    At either date, persons are segmented by what they had purchased until then, with that
+    date's own quartile edges; :class:`basketflow.operators.rfm.QuartileEdgeError` tells that two of
+    these coincide. Persons who first bought between the dates come from the segment NULL.
+    """
+    def segments(date: dt.date, name: str) -> DataFrame:
+        until = m.where(F.col("order_purchase_timestamp") < ts_literal(date.year, date.month, date.day))
+        return rfm.rfm_segments_by_person(until, customers).select("customer_unique_id", F.col("customer_segment").alias(name))
+
+    moved = (segments(date_after, "segment_after").join(segments(date_before, "segment_before"), "customer_unique_id", "left")
+             .groupBy("segment_before", "segment_after").agg(F.count("*").alias("persons")))
+    before = F.sum("persons").over(Window.partitionBy("segment_before"))
+    return moved.select("segment_before", "segment_after", "persons",
+                        rounded_ratio(F.col("persons") * 100, before).alias("pct_of_before"))

@@ -13,7 +13,8 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.operators import cohorts, fact, lanes, metrics, offers, profile, quality, review_risk, reviews, rfm
+from basketflow.operators import (
+    backlog, cohorts, dashboard, fact, lanes, metrics, offers, profile, promises, quality, review_risk, reviews, rfm, sites)
 from basketflow.schema import FACT_COLUMNS, ORDER_COLUMNS
 from basketflow.sources import catalog
 from basketflow.sources.tables import read_fact_inputs, read_table, read_tables
@@ -321,3 +322,30 @@ def review_terms_by_state(spark: SparkSession, folder: str) -> DataFrame:
 def low_review_risk(spark: SparkSession, folder: str) -> DataFrame:
     return review_risk.low_review_risk(**read_tables(
         spark, folder, ("shop_orders", "order_items", "order_payments", "order_reviews", "customers", "sellers")))
+
+
+def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.segment_migration(_fact(spark, folder, *_VALUE), read_table(spark, folder, "customers"))
+
+
+def order_backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return backlog.order_backlog_by_day(_orders(spark, folder), read_table(spark, folder, "customers"))
+
+
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the dashboard's totals as ``dashboard_cube``, replacing any earlier ones."""
+    columns = (*_ORDER, *_VALUE, "review_score", "customer_state", "product_category_name_english")
+    orders = fact.master_orders_one_per_order(read_fact_inputs(spark, folder), columns=columns)
+    return catalog.overwrite_table(dashboard.dashboard_cube(orders, read_table(spark, folder, "customers")), "dashboard_cube")
+
+
+def delivery_promise(spark: SparkSession, folder: str) -> DataFrame:
+    return promises.delivery_promise(_orders(spark, folder), read_table(spark, folder, "customers"))
+
+
+def fulfillment_center_sites(spark: SparkSession, folder: str) -> DataFrame:
+    return sites.fulfillment_center_sites(**read_tables(spark, folder, ("shop_orders", "customers", "geolocation")))
+
+
+def second_purchase_products(spark: SparkSession, folder: str) -> DataFrame:
+    return offers.second_purchase_products(**read_tables(spark, folder, ("shop_orders", "order_items", "customers")))

@@ -65,9 +65,11 @@ CHECKED: tuple[tuple[str, str], ...] = (
     ("payment_reconciliation", "payment_reconciliation"),
     ("cohort_retention", "cohort_retention"),
     ("second_purchase_offers", "second_purchase_offers"),
+    ("second_purchase_products", "second_purchase_products"),
+    ("order_backlog_by_day", "order_backlog_by_day"),
 )
 # Reports with unrounded means.
-UNROUNDED = ("shipping_lane_report", "state_review_gap", "review_terms_by_state")
+UNROUNDED = ("shipping_lane_report", "state_review_gap", "review_terms_by_state", "dashboard_cube")
 
 
 @pytest.fixture(scope="module")
