@@ -24,7 +24,8 @@ def delivery_promise(shop_orders: DataFrame, customers: DataFrame, promise_from:
     before it would show their fast parcels alone; they are left out unless there are no others. Without any
     history, the date that the order was given counts.
 
-    Quantiles are taken over counts per number of days, so a state with most orders costs no more than others.
+    Quantiles are taken over counts per number of days, and every task gets the promises of all
+    states (two-letter codes, so a few hundred at most): a state with most orders costs no more than others.
     """
     start = ts_literal(promise_from.year, promise_from.month, promise_from.day)
     bought = F.col("order_purchase_timestamp")
@@ -36,6 +37,7 @@ def delivery_promise(shop_orders: DataFrame, customers: DataFrame, promise_from:
     overall, every = past.agg(days(settled), days(F.lit(True))).first()
     overall = F.lit(every if overall is None else overall).cast("double")
     own = past.groupBy("customer_state").agg(days(settled).alias("own"), F.count_if(settled).alias("n"))
+    own = shop_orders.sparkSession.createDataFrame(own.collect(), own.schema)
     drawn = (F.col("own") * F.col("n") + overall * PRIOR_ORDERS) / (F.col("n") + PRIOR_ORDERS)
     given = F.datediff("order_estimated_delivery_date", bought)
     promised = F.greatest(F.ceil(F.coalesce(drawn, overall, given.cast("double"), F.lit(0.0))).cast("int"), F.lit(0))
