@@ -56,11 +56,14 @@ def second_purchase_products(shop_orders: DataFrame, order_items: DataFrame, cus
     """
     orders = (shop_orders.where(is_delivered()).select("order_id", "customer_id")
               .join(customers.select("customer_id", "customer_unique_id"), "customer_id").select("order_id", "customer_unique_id"))
-    once = orders.groupBy("customer_unique_id").count().where("count = 1").select("customer_unique_id")
-    has = orders.join(order_items.select("order_id", "product_id"), "order_id").select("customer_unique_id", "product_id").distinct()
-    buyers = (has.join(once, "customer_unique_id", "left_semi")
+    once = orders.groupBy("customer_unique_id").agg((F.count("*") == 1).alias("once"))
+    # Who has what is read again for every step below.
+    has = rfm.keep_rows(orders.join(order_items.select("order_id", "product_id"), "order_id")
+                        .select("customer_unique_id", "product_id").distinct().join(once, "customer_unique_id"))
+    buyers = (has.where("once")
               .groupBy("customer_unique_id").agg(F.sort_array(F.collect_list("product_id")).alias("owned")))
     owned = buyers.select("owned").distinct().select("owned", F.explode("owned").alias("product_id"))
+    has = has.drop("once")
     others = has.join(has.groupBy("customer_unique_id").count().where("count > 1"), "customer_unique_id", "left_semi")
     both = (others.join(owned.select("product_id").distinct(), "product_id", "left_semi")
             .join(others.withColumnRenamed("product_id", "candidate"), "customer_unique_id")

@@ -47,7 +47,7 @@ def rfm_snapshot(order_values: DataFrame, offset_days: int = 1) -> DataFrame:
         .alias("snapshot_date"))
 
 
-def _keep(df: DataFrame) -> DataFrame:
+def keep_rows(df: DataFrame) -> DataFrame:
     """Cut lineage of a table read several times: a reliable checkpoint in the
     shared checkpoint folder when one is configured, else a persisted copy
     that Spark recomputes if an executor is lost."""
@@ -79,7 +79,7 @@ def rfm_values(order_values: DataFrame, key: str = "customer_id", offset_days: i
     """
     totals = customer_totals(order_values, key)
     if keep:
-        totals = _keep(totals)
+        totals = keep_rows(totals)
     latest = totals.agg(F.max("last_purchase")).first()[0]
     if latest is None:
         snapshot = F.lit(None).cast("timestamp_ntz")
