@@ -1,8 +1,9 @@
 """Alerts for parcels that are in transit for too long, raised as time runs out.
 
-Per order, Spark keeps when it was shipped and delivered, with a timer at the
-time the parcel is due. A delivery in time stops the timer; when the events as a whole
-have moved on past it, the alert goes out though that order had no further event.
+Per order, Spark keeps when it was shipped and delivered until nothing more can happen
+to it. Orders are kept in buckets, each with a timer at the time its next parcel is due. A
+delivery in time takes the parcel off; when the events as a whole have moved on past the
+timer, the alert goes out though that order had no further event.
 
 Time is that of the events. Where these can pause, add *clock rows*: rows with a
 time and no order, which only tell how late it is.
@@ -26,7 +27,10 @@ DAYS = 20
 _DAY = 86_400_000_000
 # A time that is not known yet.
 _NEVER = 2 ** 62
-_STATE = "customer_id string, shipped long, delivered long, alerted boolean"
+# Orders share states and timers in this many buckets, so that a batch costs a few calls however many orders it has.
+# A checkpoint belongs to one number of buckets.
+BUCKETS = 256
+_STATE = "order_id array<string>, customer_id array<string>, shipped array<long>, delivered array<long>, alerted array<boolean>"
 _ALERT = "order_id string, customer_id string, shipped long"
 
 
@@ -35,31 +39,41 @@ def _epoch() -> Column:
 
 
 def _follow(days: int):
-    """Keeps one order's times and raises its alert. All times are microseconds."""
+    """Keeps the times of one bucket's orders and raises their alerts. All times are microseconds."""
     def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        customer, shipped, delivered, alerted = state.get if state.exists else ("", _NEVER, _NEVER, False)
-        overdue = state.hasTimedOut
-        if not overdue:
+        # Per order: customer, shipped, delivered, alerted.
+        orders = {order: known for order, *known in zip(*state.get)} if state.exists else {}
+        if not state.hasTimedOut:
             for rows in batches:
-                customer = customer or next(filter(None, rows["customer_id"]), "")
-                shipped = min([shipped, *rows["at"][rows["event"] == SHIPPED].tolist()])
-                delivered = min([delivered, *rows["at"][rows["event"] == DELIVERED].tolist()])
-        due = shipped + days * _DAY if shipped < _NEVER else _NEVER
-        in_time = shipped < _NEVER and delivered <= due
-        waiting = shipped < _NEVER and not in_time and not alerted
-        # Timers count whole milliseconds and go off once the watermark has passed them.
-        alert = waiting and (overdue or due // 1000 < state.getCurrentWatermarkMs())
-        alerted = alerted or alert
-        if not in_time and not (alerted and delivered < _NEVER):
-            state.update((customer, shipped, delivered, alerted))
-            if waiting and not alert:
-                state.setTimeoutTimestamp(max(due // 1000, state.getCurrentWatermarkMs() + 1))
+                for order, customer, event, at in zip(*[rows[c].tolist() for c in ("order_id", "customer_id", "event", "at")]):
+                    known = orders.setdefault(order, [None, _NEVER, _NEVER, False])
+                    known[0] = known[0] or customer or None
+                    time = 1 if event == SHIPPED else 2
+                    known[time] = min(known[time], at)
+        now = state.getCurrentWatermarkMs()
+        kept, timers, alerts = [], [], []
+        for order, (customer, shipped, delivered, alerted) in orders.items():
+            due = shipped + days * _DAY if shipped < _NEVER else _NEVER
+            in_time = shipped < _NEVER and delivered <= due
+            if shipped < _NEVER and not in_time and not alerted:
+                # Timers count whole milliseconds and go off once the watermark has passed them.
+                alerted = due // 1000 < now
+                if alerted:
+                    alerts.append((order, customer, shipped))
+                else:
+                    timers.append(due // 1000)
+            # Of other orders, nothing that can still happen matters.
+            if not in_time and not (alerted and delivered < _NEVER):
+                kept.append((order, customer, shipped, delivered, alerted))
+        if kept:
+            state.update(tuple(map(list, zip(*kept))))
+            if timers:
+                state.setTimeoutTimestamp(max(min(timers), now + 1))
         elif state.exists:
-            # Nothing that can still happen to this order matters.
             state.remove()
         # The state has to be settled before the first row goes out.
-        if alert:
-            yield pd.DataFrame({"order_id": [key[0]], "customer_id": [customer or None], "shipped": [shipped]})
+        if alerts:
+            yield pd.DataFrame(alerts, columns=["order_id", "customer_id", "shipped"])
     return follow
 
 
@@ -78,7 +92,8 @@ def transit_alerts(events: DataFrame, days: int = DAYS, lateness: str = "1 secon
     # Clock rows go only after they moved the watermark on: a filter that reads the clock stays behind it.
     of_order = F.col("order_id").isNotNull() & F.col("event").isin(SHIPPED, DELIVERED)
     timed = timed.withWatermark("clock", lateness).where(F.when(F.col("clock").isNotNull(), of_order))
-    found = timed.groupBy("order_id").applyInPandasWithState(
+    bucket = F.pmod(F.xxhash64("order_id"), F.lit(BUCKETS))
+    found = timed.withColumn("bucket", bucket).groupBy("bucket").applyInPandasWithState(
         _follow(days), _ALERT, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
     shipped_at = F.timestamp_add("MICROSECOND", F.col("shipped"), _epoch())
     return found.select("order_id", "customer_id", shipped_at.alias("shipped_at"),

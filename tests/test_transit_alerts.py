@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from basketflow.streaming import transit_alerts
 from basketflow.streaming.transit_alerts import start_transit_alerts
 
 START = dt.datetime(2018, 3, 1)
@@ -40,3 +41,17 @@ def test_alerts_do_not_depend_on_batches_or_restarts(spark, tmp_path, cuts):
     got = spark.read.parquet(str(tmp_path / "alerts")).collect()
     assert sorted(map(tuple, got)) == sorted(
         (o, f"c-{o}", day(ORDERS[o][0]), day(ORDERS[o][0] + 20)) for o in ALERTED)
+
+
+def test_orders_share_states(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(transit_alerts, "BUCKETS", 3)
+    # Made-up orders, shipped on day 0; every second one arrives in time.
+    rows = [(f"o{i}", None, "shipped", day(0)) for i in range(500)]
+    rows += [(f"o{i}", None, "delivered", day(7)) for i in range(0, 500, 2)] + [(None, None, None, day(21))]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "in"))
+    events = spark.readStream.schema(SCHEMA).parquet(str(tmp_path / "in"))
+    query = start_transit_alerts(events, str(tmp_path / "alerts"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    got = [r["order_id"] for r in spark.read.parquet(str(tmp_path / "alerts")).collect()]
+    assert sorted(got) == sorted(f"o{i}" for i in range(1, 500, 2))
+    assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) <= 3
