@@ -1,12 +1,12 @@
 """Running monthly order count and item revenue of delivered orders, from
 order and item streams where items may arrive before or long after their order.
 
-Delivered orders are joined with their items as both arrive. Spark keeps both
-sides in its state store without a watermark, so no row is ever dropped for
-lateness. Each micro-batch brings only what is new: orders that count for the
-first time and items that just met their order. Their sums are added to the
-month totals, a table with one row per month, which is written as a new version
-under the batch id; replaying a batch after a restart gives the same totals.
+Both streams are unioned and aggregated per order. Spark keeps one state row for each order:
+since when it counts, its month, and its items with the time of the micro-batch that brought
+them. There is no watermark, so no row is ever dropped for lateness. Each micro-batch adds
+only what is new to the month totals: orders that count for the first time with all their items,
+and new items of earlier ones. The totals are a table with one row per month, which is written as a
+new version under the batch id; replaying a batch after a restart gives the same totals.
 
 An order counts once, from the first row that says it is delivered.
 """
@@ -24,16 +24,21 @@ REVENUE = "decimal(22,2)"
 
 
 def month_changes(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """What each new delivered order and each of its items adds to its month."""
-    purchase = F.col("order_purchase_timestamp")
-    delivered = (orders.where(is_delivered())
-                 .select("order_id", F.year(purchase).alias("year"), F.month(purchase).alias("month"))
-                 .dropDuplicates(["order_id"]))
-    value = F.col("price") + F.coalesce("freight_value", F.lit(0))
-    sold = delivered.join(items.select("order_id", value.cast(REVENUE).alias("total_revenue")), "order_id")
-    counted = delivered.select("year", "month", F.lit(1).cast("long").alias("total_orders"),
-                               F.lit(0).cast(REVENUE).alias("total_revenue"))
-    return counted.unionByName(sold.select("year", "month", F.lit(0).cast("long").alias("total_orders"), "total_revenue"))
+    """What the new delivered orders and new items of a batch add to the months, one row per order."""
+    purchase, now = F.col("order_purchase_timestamp"), F.current_timestamp()
+    delivered = orders.where(is_delivered()).select("order_id", F.struct(
+        now.alias("since"), F.year(purchase).alias("year"), F.month(purchase).alias("month")).alias("counted"))
+    value = F.coalesce(F.col("price") + F.coalesce("freight_value", F.lit(0)), F.lit(0)).cast(REVENUE)
+    sold = items.where(F.col("order_id").isNotNull()).select(
+        "order_id", F.struct(now.alias("since"), value.alias("value")).alias("item"))
+    known = delivered.unionByName(sold, allowMissingColumns=True).groupBy("order_id").agg(
+        F.min("counted").alias("counted"), F.collect_list("item").alias("items"))
+    # An order that counts from now on brings all its items, an earlier one those that are new.
+    first = F.col("counted.since") == now
+    fresh = F.filter("items", lambda item: first | (item["since"] == now))
+    revenue = F.aggregate(fresh, F.lit(0).cast(REVENUE), lambda total, item: (total + item["value"]).cast(REVENUE))
+    return known.where(F.col("counted").isNotNull()).select(
+        "counted.year", "counted.month", first.cast("long").alias("total_orders"), revenue.alias("total_revenue"))
 
 
 def _summed(changes: DataFrame) -> DataFrame:
@@ -72,7 +77,7 @@ def start_monthly_revenue_stream(orders: DataFrame, items: DataFrame, totals_pat
     writer = (month_changes(orders, items).writeStream
               .foreachBatch(_apply_batch(totals_path))
               .option("checkpointLocation", checkpoint)
-              .outputMode("append"))
+              .outputMode("update"))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
